@@ -73,3 +73,8 @@ def top_k_per_group(
     window = Window.partitionBy(*group_cols).orderBy(*order_cols)
     ranked = df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") <= k)
     return ranked.withColumn(rank_col, F.col("_rn").cast("bigint")).drop("_rn")
+
+
+def by_count_then(entity: str, count_col: str = "n") -> list[Column]:
+    """Order by ``count_col`` descending, then ``entity`` ascending in binary order."""
+    return [F.col(count_col).desc(), F.col(entity).asc()]

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.operators.ranking import by_count_then
 from geotally.operators import country_lookup as country_lookup_op, merge_partial_counts as merge_op, top_k_per_group
 from geotally.sources import tables
 
-BY_COUNT_THEN_TAG = [F.col("n").desc(), F.col("tag").asc()]
 
 
 def chosen_deliveries(batches: DataFrame, which: str = "earliest") -> DataFrame:
@@ -51,6 +51,6 @@ def staged_counts_ranking(batches: DataFrame, k: object = 8) -> DataFrame:
     """Top K tags per country from delivered partials, each batch counted once (its latest delivery)."""
     kept = rows_of_deliveries(batches, chosen_deliveries(batches, "latest")).where(F.col("country").isNotNull())
     totals = merge_op(kept.select("country", "tag", "n"))
-    return top_k_per_group(totals, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(totals, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )

@@ -11,12 +11,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.operators.ranking import by_count_then
 from geotally.functions import normalize_word, words
 from geotally.operators import count_by, tokenize, top_k_per_group, word_counts
 from geotally.operators.sketches import count_min_estimates
 from geotally.sources import tables
 
-BY_COUNT_THEN_WORD = [F.col("n").desc(), F.col("word").asc()]
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def word_counts_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, tables_dir: str, k: object = 10) -> DataFrame:
     """The K most frequent words of the corpus, ranked from 1."""
     counts = word_count(spark, tables_dir)
-    return top_k_per_group(counts, [], BY_COUNT_THEN_WORD, k, salt_cols=["word"]).select("word", "n", "rank")
+    return top_k_per_group(counts, [], by_count_then("word"), k, salt_cols=["word"]).select("word", "n", "rank")
 
 
 def top_words_per_volume(spark: SparkSession, tables_dir: str, k: object = 10) -> DataFrame:
     """The K most frequent words of each volume."""
     counts = word_counts_by_volume(spark, tables_dir)
-    return top_k_per_group(counts, ["volume"], BY_COUNT_THEN_WORD, k, salt_cols=["word"]).select(
+    return top_k_per_group(counts, ["volume"], by_count_then("word"), k, salt_cols=["word"]).select(
         "volume", "word", "n", "rank"
     )
 

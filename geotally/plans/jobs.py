@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.operators.ranking import by_count_then
 from geotally.functions import parse_decimal_integer, parse_java_double, split_tags
 from geotally.operators import (
     country_tag_counts,
@@ -37,7 +38,6 @@ from geotally.sources import (
     write_stage,
 )
 
-BY_COUNT_THEN_TAG = [F.col("n").desc(), F.col("tag").asc()]
 
 
 class MalformedInputError(ValueError):
@@ -49,7 +49,7 @@ def _read_boxes(spark: SparkSession, boxes_path: str) -> DataFrame:
 
 
 def _rank_countries(counts: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(counts, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(counts, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )
 

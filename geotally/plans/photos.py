@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.operators.ranking import by_count_then
 from geotally.functions import decode_tag, epoch_day, parse_decimal_integer, split_tags, taken_month
 from geotally.operators import (
     bbox_join as bbox_join_op,
@@ -30,7 +31,6 @@ from geotally.plans.pairs import (
     tag_pairs,
 )
 
-BY_COUNT_THEN_TAG = [F.col("n").desc(), F.col("tag").asc()]
 
 
 def photo_tsv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def country_tag_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:
     """The K most frequent tags of each country, lenient policy."""
     counts = country_tag_count(spark, tables_dir)
-    return top_k_per_group(counts, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(counts, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )
 
@@ -98,7 +98,7 @@ def top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:
 def top_tags_guarded(spark: SparkSession, tables_dir: str, k: object = 8, on_malformed: str = "drop") -> DataFrame:
     """The K most frequent tags per country under the guarded policy, counted exactly."""
     counts = country_tag_counts(guarded_pairs(spark, tables_dir, on_malformed))
-    return top_k_per_group(counts, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(counts, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )
 
@@ -113,7 +113,7 @@ def _shard_counts(spark: SparkSession, tables_dir: str, on_malformed: str) -> Da
 def shard_top_tags(spark: SparkSession, tables_dir: str, k: object = 8, on_malformed: str = "drop") -> DataFrame:
     """Each input file's own top K tags per country (guarded pairs): the pruned partials."""
     counts = _shard_counts(spark, tables_dir, on_malformed)
-    return top_k_per_group(counts, ["shard", "country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(counts, ["shard", "country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "shard", "country", "tag", "n", "rank"
     )
 
@@ -128,7 +128,7 @@ def top_tags_shard_pruned(
     """
     kept = shard_top_tags(spark, tables_dir, k, on_malformed)
     merged = kept.groupBy("country", "tag").agg(F.sum("n").cast("bigint").alias("n"))
-    return top_k_per_group(merged, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(merged, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )
 
@@ -150,7 +150,7 @@ def top_tags_combiner_as_is(
     merged = kept.groupBy("country", "tag").agg(
         (F.min_by("n", "shard") + F.count(F.lit(1)) - F.lit(1)).cast("bigint").alias("n")
     )
-    return top_k_per_group(merged, ["country"], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(merged, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "country", "tag", "n", "rank"
     )
 
@@ -161,7 +161,7 @@ def global_top_tags(spark: SparkSession, tables_dir: str, k: object = 20) -> Dat
     per_tag = counts.groupBy("tag").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("countries")
     )
-    return top_k_per_group(per_tag, [], BY_COUNT_THEN_TAG, k, salt_cols=["tag"]).select(
+    return top_k_per_group(per_tag, [], by_count_then("tag"), k, salt_cols=["tag"]).select(
         "tag", "n", "countries", "rank"
     )
 

@@ -116,7 +116,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("delay") > F.lit(_LATE_SECONDS), F.lit(1))).alias("late_lines"),
-        (F.max("delay") / F.lit(3600)).cast("double").alias("max_delay_hours"),
+        (F.max("delay").cast("double") / F.lit(3600.0)).alias("max_delay_hours"),
     )
 
 
