@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 HASH_FEATURES = 1 << 15
 HOLDOUT_MODULUS = 10
+# Additive smoothing of the tag likelihoods.  Most tags are rare, so a small
+# value lets a tag seen in one country count as strong evidence for it.
+SMOOTHING = 0.01
 
 
 def tag_examples(parsed: DataFrame, box_table: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def tag_examples(parsed: DataFrame, box_table: DataFrame) -> DataFrame:
     return lines.select("line_id", words.alias("words"), "country").where(F.size("words") > 0)
 
 
-def train_country_model(training: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+def train_country_model(training: DataFrame, smoothing: float = SMOOTHING) -> PipelineModel:
     """Fit label indexing, tag hashing and naive Bayes on ``(words, country)`` rows."""
     indexer = StringIndexer(inputCol="country", outputCol="label", handleInvalid="skip")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES)

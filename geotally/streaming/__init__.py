@@ -1,0 +1 @@
+"""Structured Streaming jobs: running counts, rankings, ingestion and upserts over arriving files."""
