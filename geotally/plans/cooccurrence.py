@@ -3,7 +3,9 @@
 Pairs are counted with the a-priori pruning rule: a pair can only be on
 ``min_lines`` lines if each of its tags is, so each line first drops the
 tags that are rare in its country.  The pair rows that remain are counted
-with a partial aggregation.
+with a partial aggregation.  The per-line tag sets feed both the tag
+frequencies and the pairs, so they are checkpointed once to the shared
+checkpoint folder instead of parsing and geocoding the raw lines twice.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from geotally.functions import split_tags
 from geotally.operators.graph import connected_components
 from geotally.plans.pairs import boxes, geocoded_lines, parsed_lines
+from geotally.session import require_checkpoint_root
 
 
 def _pairs_of(sorted_tags: Column) -> Column:
@@ -32,8 +35,10 @@ def _pairs_of(sorted_tags: Column) -> Column:
 
 def tag_pair_counts_table(geo: DataFrame, min_lines: int = 5) -> DataFrame:
     """``(country, tag_a, tag_b, lines)`` from geocoded lines with ``line_id``, ``country`` and ``tags``."""
+    require_checkpoint_root(geo.sparkSession)
     distinct_tags = F.array_distinct(F.filter(split_tags(F.col("tags")), lambda t: t != ""))
-    line_tags = geo.select("line_id", "country", F.explode(distinct_tags).alias("tag"))
+    line_sets = geo.select("line_id", "country", distinct_tags.alias("tags")).where(F.size("tags") >= 2).checkpoint()
+    line_tags = line_sets.select("line_id", "country", F.explode("tags").alias("tag"))
     frequent = (
         line_tags.groupBy("country", "tag")
         .agg(F.count(F.lit(1)).alias("tag_lines"))
