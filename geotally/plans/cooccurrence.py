@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geotally.functions import split_tags
 from geotally.operators.graph import connected_components
 from geotally.plans.pairs import boxes, geocoded_lines, parsed_lines
-from geotally.session import require_checkpoint_root
+from geotally.session import cut_lineage
 
 
 def _pairs_of(sorted_tags: Column) -> Column:
@@ -35,9 +35,8 @@ def _pairs_of(sorted_tags: Column) -> Column:
 
 def tag_pair_counts_table(geo: DataFrame, min_lines: int = 5) -> DataFrame:
     """``(country, tag_a, tag_b, lines)`` from geocoded lines with ``line_id``, ``country`` and ``tags``."""
-    require_checkpoint_root(geo.sparkSession)
     distinct_tags = F.array_distinct(F.filter(split_tags(F.col("tags")), lambda t: t != ""))
-    line_sets = geo.select("line_id", "country", distinct_tags.alias("tags")).where(F.size("tags") >= 2).checkpoint()
+    line_sets = cut_lineage(geo.select("line_id", "country", distinct_tags.alias("tags")).where(F.size("tags") >= 2))
     line_tags = line_sets.select("line_id", "country", F.explode("tags").alias("tag"))
     frequent = (
         line_tags.groupBy("country", "tag")

@@ -27,11 +27,12 @@ from geotally.operators import (
 from geotally.plans.batches import staged_counts_ranking
 from geotally.plans.pairs import tag_pairs
 from geotally.plans.photos import country_tag_count
-from geotally.session import fresh_path
+from geotally.session import cut_lineage, fresh_path
 from geotally.sources import (
     read_key_value_text,
     read_stage,
     read_text_lines,
+    refuse_existing,
     tables,
     write_key_value_text,
     write_sharded_key_value_text,
@@ -54,9 +55,16 @@ def _rank_countries(counts: DataFrame, k: int) -> DataFrame:
     )
 
 
-def write_ranking(ranking: DataFrame, output_path: str) -> None:
-    """Write ``country<TAB>tag`` lines, best first within each country."""
+def write_ranking(ranking: DataFrame, output_path: str) -> DataFrame:
+    """Write ``country<TAB>tag`` lines, best first within each country, and return the ranking.
+
+    The ranking (at most K rows per country) is checkpointed first, so the
+    counting behind it runs once for both the file and the returned rows.
+    """
+    refuse_existing(ranking.sparkSession, output_path)
+    ranking = cut_lineage(ranking)
     write_key_value_text(ranking, output_path, ["country"], "tag", order_by=["country", "rank"])
+    return ranking
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -88,12 +96,11 @@ def country_tag_count_job(spark: SparkSession, lines_path: str, boxes_path: str,
 def top_tags_job(spark: SparkSession, lines_path: str, boxes_path: str, output_path: str, k: object) -> DataFrame:
     """The K most frequent tags per country (lenient policy); write them best first per country.
 
-    K is validated before any input is read.
+    K and the output path are checked before any input is read.
     """
     k = parse_k(k)
-    ranking = _rank_countries(_lenient_counts(spark, lines_path, boxes_path), k)
-    write_ranking(ranking, output_path)
-    return ranking
+    refuse_existing(spark, output_path)
+    return write_ranking(_rank_countries(_lenient_counts(spark, lines_path, boxes_path), k), output_path)
 
 
 def _guarded_parsed(spark: SparkSession, lines_path: str, on_malformed: str) -> DataFrame:
@@ -122,9 +129,8 @@ def top_tags_guarded_job(
 ) -> DataFrame:
     """Exact guarded top K per country; in fail mode the job stops before writing on a bad line."""
     k = parse_k(k)
-    ranking = _rank_countries(guarded_counts(spark, lines_path, boxes_path, on_malformed), k)
-    write_ranking(ranking, output_path)
-    return ranking
+    refuse_existing(spark, output_path)
+    return write_ranking(_rank_countries(guarded_counts(spark, lines_path, boxes_path, on_malformed), k), output_path)
 
 
 def save_guarded_stage(
@@ -140,9 +146,8 @@ def rank_stage(spark: SparkSession, stage_path: str, output_path: str, k: object
     Reads only the stage, so it can be rerun with any K without rereading photos.
     """
     k = parse_k(k)
-    ranking = _rank_countries(merge_partial_counts(read_stage(spark, stage_path)), k)
-    write_ranking(ranking, output_path)
-    return ranking
+    refuse_existing(spark, output_path)
+    return write_ranking(_rank_countries(merge_partial_counts(read_stage(spark, stage_path)), k), output_path)
 
 
 def top_tags_two_stage_job(
@@ -156,6 +161,7 @@ def top_tags_two_stage_job(
 ) -> DataFrame:
     """Guarded top K per country as two runs; stage two starts only after stage one succeeded."""
     k = parse_k(k)
+    refuse_existing(spark, output_path)
     save_guarded_stage(spark, lines_path, boxes_path, stage_path, on_malformed)
     return rank_stage(spark, stage_path, output_path, k)
 
@@ -166,9 +172,7 @@ def staged_counts_rank_job(
     """Rank delivered partial counts (latest delivery of each batch) and write the top K per country."""
     k = parse_k(k)
     batches = spark.read.schema(tables.COUNT_BATCHES_SCHEMA).parquet(tables.table_path(tables_dir, "count_batches"))
-    ranking = staged_counts_ranking(batches, k)
-    write_ranking(ranking, output_path or fresh_path(spark, "staged_counts_rank"))
-    return ranking
+    return write_ranking(staged_counts_ranking(batches, k), output_path or fresh_path(spark, "staged_counts_rank"))
 
 
 def country_tag_counts_sharded_export(

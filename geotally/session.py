@@ -52,3 +52,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for job output named after ``name``."""
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """``df.checkpoint()`` to the shared checkpoint folder, or ``df`` itself when none is configured.
+
+    Used for small intermediate results that several later steps read, so
+    they are computed once.
+    """
+    return df.checkpoint() if checkpoint_root(df.sparkSession) else df

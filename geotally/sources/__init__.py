@@ -13,6 +13,7 @@ from geotally.sources.tables import (
 from geotally.sources.text import (
     read_key_value_text,
     read_text_lines,
+    refuse_existing,
     write_key_value_text,
     write_sharded_key_value_text,
     write_text_lines,
@@ -29,6 +30,7 @@ __all__ = [
     "read_stage",
     "read_table",
     "read_text_lines",
+    "refuse_existing",
     "table_path",
     "write_key_value_text",
     "write_sharded_key_value_text",

@@ -10,12 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT_SCHEMA = "value STRING"
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` when ``path`` already exists, before any work is done."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return
+        raise
+    raise FileExistsError(f"output path already exists: {path}")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text file or folder at ``path`` (column ``value``).
 

@@ -153,3 +153,10 @@ def test_unfinished_step_is_redone(spark, sf001, scratch_dir):
     upsert.apply_batches(spark, batches, table)
     got = sorted(upsert.read_totals(spark, table).collect())
     assert got == sorted(upsert.count_batches_upsert(spark, sf001, fresh(scratch_dir, "ok")).collect())
+
+
+def test_ranking_job_refuses_existing_output_before_reading(spark, sf001, scratch_dir):
+    out = fresh(scratch_dir, "taken")
+    spark.createDataFrame([("x",)], "value string").write.text(out)
+    with pytest.raises(FileExistsError):
+        jobs.top_tags_job(spark, "/nonexistent", tables.table_path(sf001, "country_boxes"), out, 8)
