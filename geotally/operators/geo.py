@@ -91,6 +91,14 @@ def box_cells(boxes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame
     return spread.groupBy("cell_lon", "cell_lat").agg(F.collect_list("box").alias("boxes"))
 
 
+def _cell_entries(boxes: DataFrame, cell_degrees: float) -> int:
+    """How many (cell, box) entries :func:`box_cells` holds, computed from the box edges alone."""
+    lon_cells = _lon_cell(F.col("max_lon"), cell_degrees) - _lon_cell(F.col("min_lon"), cell_degrees) + 1
+    lat_cells = _lat_cell(F.col("max_lat"), cell_degrees) - _lat_cell(F.col("min_lat"), cell_degrees) + 1
+    total = proper_boxes(boxes).agg(F.sum(lon_cells.cast("bigint") * lat_cells).alias("entries")).first()["entries"]
+    return int(total or 0)
+
+
 def _candidates(
     points: DataFrame,
     boxes: DataFrame,
@@ -102,7 +110,8 @@ def _candidates(
 ) -> DataFrame:
     """Points joined to the boxes of their cell, with ``_hits``: containing boxes, scored."""
     cells = box_cells(boxes, cell_degrees)
-    cells = broadcast_if_bounded(cells, broadcast_max_rows, weight=F.size("boxes"))
+    if _cell_entries(boxes, cell_degrees) <= broadcast_max_rows:
+        cells = F.broadcast(cells)
     lon, lat = F.col(lon_col), F.col(lat_col)
     keyed = points.withColumn("_cell_lon", _lon_cell(lon, cell_degrees)).withColumn(
         "_cell_lat", _lat_cell(lat, cell_degrees)
