@@ -287,3 +287,33 @@ def tag_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
         total("partial_rows").alias("partial_rows"),
         F.count(F.when(F.col("tag").isNotNull(), F.lit(1))).alias("groups"),
     )
+
+
+def owner_top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:
+    """The K most used tags of each owner over geocoded lenient lines, to profile bulk accounts."""
+    pairs = lenient_pairs(spark, tables_dir, keep=["owner"]).where(F.col("owner").isNotNull() & (F.col("owner") != ""))
+    counts = count_by(pairs, ["owner", "tag"])
+    return top_k_per_group(counts, ["owner"], by_count_then("tag"), k, salt_cols=["tag"]).select(
+        "owner", "tag", "n", "rank"
+    )
+
+
+def tag_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (country, tag, month taken): occurrences, those of the calendar month before, and the change.
+
+    The previous month is found with an equi-join on the month shifted by
+    one, so no window has to hold all months of a tag in one task.  Lines
+    without a usable date taken are left out.
+    """
+    pairs = lenient_pairs(spark, tables_dir, keep=["taken_raw"])
+    dated = pairs.withColumn("month", taken_month(F.col("taken_raw"))).where(F.col("month").isNotNull())
+    monthly = count_by(dated, ["country", "tag", "month"])
+    shifted = monthly.select(
+        "country",
+        "tag",
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM").alias("month"),
+        F.col("n").alias("prev_n"),
+    )
+    joined = monthly.join(shifted, ["country", "tag", "month"], "left")
+    prev = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
+    return joined.select("country", "tag", "month", "n", prev.alias("prev_n"), (F.col("n") - prev).alias("change"))

@@ -126,3 +126,24 @@ pairs AS (
 )
 SELECT country, tag_a, tag_b, count(*)::BIGINT AS lines FROM pairs
 GROUP BY country, tag_a, tag_b HAVING count(*) >= 5"""
+
+OWNER_TOP_TAGS_SQL = PHOTO_CTES + """
+SELECT owner, tag, n, rank FROM (
+  SELECT owner, tag, count(*)::BIGINT AS n,
+         (row_number() OVER (PARTITION BY owner ORDER BY count(*) DESC, tag))::BIGINT AS rank
+  FROM lenient_pairs WHERE owner IS NOT NULL AND owner <> '' GROUP BY owner, tag) WHERE rank <= 8"""
+
+TAG_MONTHLY_TREND_SQL = PHOTO_CTES + """
+, monthly AS (
+  SELECT country, tag, month, count(*)::BIGINT AS n FROM (
+    SELECT country, tag,
+           CASE WHEN regexp_full_match(taken_raw, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?')
+                     AND substr(taken_raw, 1, 4) <> '0000'
+                     AND try_strptime(substr(taken_raw, 1, 10), '%Y-%m-%d') IS NOT NULL
+                THEN substr(taken_raw, 1, 7) END AS month
+    FROM lenient_pairs) WHERE month IS NOT NULL GROUP BY country, tag, month
+)
+SELECT m.country, m.tag, m.month, m.n, coalesce(p.n, 0)::BIGINT AS prev_n, (m.n - coalesce(p.n, 0))::BIGINT AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.country = m.country AND p.tag = m.tag
+ AND strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') = p.month"""

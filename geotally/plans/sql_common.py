@@ -89,7 +89,7 @@ geocoded AS (
 
 PAIRS_CTE = f"""
 lenient_pairs AS (
-  SELECT line_id, source_file, arrived_at, owner, uploaded_raw, country, unnest(t) AS tag, unnest(range(len(t))) AS pos
+  SELECT line_id, source_file, arrived_at, owner, uploaded_raw, taken_raw, country, unnest(t) AS tag, unnest(range(len(t))) AS pos
   FROM (SELECT *, {split_tags('tags')} AS t FROM geocoded)
 ),
 guarded_pairs AS (

@@ -42,6 +42,8 @@ CASES = [
     (photos.country_photo_counts, photos_sql.COUNTRY_LINE_COUNTS_SQL),
     (photos.owner_activity, photos_sql.OWNER_ACTIVITY_SQL),
     (photos.tag_job_counters, photos_sql.TAG_JOB_COUNTERS_SQL),
+    (photos.owner_top_tags, photos_sql.OWNER_TOP_TAGS_SQL),
+    (photos.tag_monthly_trend, photos_sql.TAG_MONTHLY_TREND_SQL),
     (tag_pair_counts, photos_sql.TAG_PAIR_LINE_COUNTS_SQL),
     (quality.malformed_line_report, quality_sql.LINE_DEFECTS_BY_FILE_SQL),
     (quality.photo_quarantine, quality_sql.QUARANTINED_LINES_SQL),
