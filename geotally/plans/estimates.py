@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from geotally.operators.sketches import misra_gries_heavy_hitters
 from geotally.plans.pairs import boxes, geocoded_lines, lenient_pairs, parsed_lines
-from geotally.plans.photos import owner_activity
 
 # HyperLogLog++ relative standard deviation; 5% error is then five deviations.
 DISTINCT_RSD = 0.01
@@ -42,8 +41,10 @@ def approx_heavy_hitter_tags(
 def approx_lines_per_owner_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of lines per owner."""
     quantiles = F.percentile_approx("lines", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    owned = parsed_lines(spark, tables_dir).where(F.col("owner").isNotNull() & (F.col("owner") != ""))
     return (
-        owner_activity(spark, tables_dir)
+        owned.groupBy("owner")
+        .agg(F.count(F.lit(1)).alias("lines"))
         .agg(quantiles.alias("q"))
         .select(
             F.col("q")[0].cast("bigint").alias("p50"),
