@@ -254,8 +254,14 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["arrived_at", "line_id"], kind="stable").head(1)
+    # Fold the group's chunks one at a time, keeping only the earliest row,
+    # so a photo id repeated on many lines never sits in memory at once.
+    first = None
+    for chunk in batches:
+        candidates = chunk if first is None else pd.concat([first, chunk], ignore_index=True)
+        first = candidates.sort_values(["arrived_at", "line_id"], kind="stable").head(1)
+    if first is None:
+        return
     state.update((True,))
     yield first[["photo_id", "line_id", "arrived_at", "value"]]
 
