@@ -5,8 +5,9 @@ label among a vertex, its neighbours and its label's label (pointer
 jumping, which roughly halves the distance labels still have to travel).
 At the fixed point every vertex carries the smallest vertex of its
 component, whatever the number of rounds.  Each round's labels are
-checkpointed to the session's shared checkpoint folder so that the plan
-does not grow with the rounds and a lost executor only repeats one round.
+materialised in a shared folder (see :func:`geotally.session.cut_lineage`)
+so that the plan does not grow with the rounds and a lost executor only
+repeats one round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.session import require_checkpoint_root
+from geotally.session import cut_lineage
 
 MAX_ROUNDS = 200
 
@@ -33,16 +34,12 @@ def connected_components(
     ``component`` is the smallest vertex (in binary order) connected to it
     within the same ``keys``.  Edges are undirected; self-loops are ignored.
     """
-    require_checkpoint_root(edges.sparkSession)
     keys = list(keys)
     e = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = (
-        both.groupBy(*keys, "a")
-        .agg(F.least(F.col("a"), F.min("b")).alias("label"))
-        .withColumnRenamed("a", "vertex")
-        .checkpoint()
+    both = cut_lineage(both)
+    labels = cut_lineage(
+        both.groupBy(*keys, "a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "vertex")
     )
     for _ in range(max_rounds):
         # Smallest label among the neighbours of each vertex.
@@ -57,15 +54,13 @@ def connected_components(
             labels.select(*keys, F.col("vertex").alias("label"), F.col("label").alias("j_label")),
             [*keys, "label"],
         )
-        step = (
-            jumped.join(from_neighbours, [*keys, "vertex"])
-            .select(
+        step = cut_lineage(
+            jumped.join(from_neighbours, [*keys, "vertex"]).select(
                 *keys,
                 "vertex",
                 F.col("label").alias("old"),
                 F.least("label", "j_label", "n_label").alias("label"),
             )
-            .checkpoint()
         )
         changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels = step.drop("old")

@@ -41,13 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-def require_checkpoint_root(spark: SparkSession) -> str:
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("this job needs spark.checkpoint.dir set to a shared folder")
-    return root
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for job output named after ``name``."""
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
@@ -55,9 +48,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """``df.checkpoint()`` to the shared checkpoint folder, or ``df`` itself when none is configured.
+    """Materialise ``df`` in a shared folder and return a DataFrame that reads it back.
 
-    Used for small intermediate results that several later steps read, so
-    they are computed once.
+    ``df.checkpoint()`` into ``spark.checkpoint.dir`` when it is set;
+    otherwise a Parquet table in a fresh folder under
+    ``spark.sql.warehouse.dir``.  Used for intermediate results that several
+    later steps read, and to keep iterative plans short; a lost executor then
+    repeats only the work since the last cut.
     """
-    return df.checkpoint() if checkpoint_root(df.sparkSession) else df
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        return df.checkpoint()
+    path = fresh_path(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
