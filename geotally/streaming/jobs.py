@@ -6,9 +6,15 @@ one file per micro-batch in arrival (modification time) order.  Every query
 keeps its progress and state in a checkpoint folder, so a stopped query
 restarts where it left off and counts each line exactly once:
 
-* running aggregates use the state store and rewrite their small result
-  table from each micro-batch (``complete`` mode through ``foreachBatch``;
-  a replayed micro-batch rewrites the same result);
+* running aggregates keep their totals in the state store and emit only the
+  keys a micro-batch changed (``update`` mode); ``foreachBatch`` appends
+  those rows, tagged with the micro-batch id, to a changelog table, and
+  :func:`read_latest` gives the current value of every key.  A replayed
+  micro-batch appends the same rows again, which reading ignores;
+* the running top K per country is kept incrementally: counts only grow,
+  so the new top K lies within the previous top K and the keys the
+  micro-batch changed; each micro-batch ranks just those and writes a new
+  version of a small table (a replayed micro-batch finds its version done);
 * row streams (typed photos, quarantine, deduplicated photos, closed
   windows) append to Parquet file sinks, whose commit log makes them
   exactly-once;
@@ -25,6 +31,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,16 +74,27 @@ def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
     return writer.start()
 
 
-def _rewrite(path: str, shape=None):
-    """foreachBatch sink that replaces the result table with the micro-batch's rows."""
+EPOCH = "_batch"
+
+
+def _append_changes(path: str, shape=None):
+    """foreachBatch sink appending the changed rows of a micro-batch, tagged with its id."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        rows.write.mode("overwrite").parquet(path)
+        rows.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(path)
 
     return write
 
 
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current value of every key of a changelog table: its row from the latest micro-batch."""
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in keys and c != EPOCH]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
 def _running(
     aggregate: DataFrame,
     checkpoint_path: str,
@@ -86,9 +104,9 @@ def _running(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     writer = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_rewrite(result_path, shape))
+        .foreachBatch(_append_changes(result_path, shape))
     )
     return _start(writer, available_now, interval)
 
@@ -119,6 +137,32 @@ def start_country_tag_counts(
     return _running(counts, checkpoint_path, result_path, available_now=available_now)
 
 
+RANKING_SCHEMA = "country STRING, tag STRING, n BIGINT, rank BIGINT"
+VERSIONS_SCHEMA = "version BIGINT"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
+
+
+def _committed_version(spark: SparkSession, path: str) -> int | None:
+    log = _read_or_none(spark, f"{path}/_versions", VERSIONS_SCHEMA)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a running top-K table."""
+    version = _committed_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return spark.read.schema(RANKING_SCHEMA).parquet(f"{path}/version={version}")
+
+
 def start_top_tags(
     spark: SparkSession,
     source_path: str,
@@ -128,15 +172,32 @@ def start_top_tags(
     k: int = 8,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Continuously updated top K tags per country; each micro-batch re-ranks the running counts."""
+    """Continuously updated top K tags per country over the photo feed.
+
+    Each micro-batch receives only the (country, tag) counts it changed.
+    Counts never decrease, so a tag outside the previous top K that did not
+    change cannot enter it: ranking the previous top K together with the
+    changed counts gives the exact new top K, without reading all counts.
+    """
     counts = count_by(_lenient_stream_pairs(spark, source_path, boxes), ["country", "tag"])
 
-    def rank(batch: DataFrame) -> DataFrame:
-        return top_k_per_group(batch, ["country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
-            "country", "tag", "n", "rank"
+    def merge(changed: DataFrame, epoch_id: int) -> None:
+        session = changed.sparkSession
+        done = _committed_version(session, result_path)
+        if done is not None and done >= epoch_id:
+            return
+        previous = read_ranking(session, result_path).select("country", "tag", "n")
+        candidates = previous.unionByName(changed.select("country", "tag", "n")).groupBy("country", "tag").agg(
+            F.max("n").alias("n")
         )
+        ranked = top_k_per_group(candidates, ["country"], by_count_then("tag"), k, salt_cols=["tag"])
+        ranked.select("country", "tag", "n", "rank").write.mode("overwrite").parquet(f"{result_path}/version={epoch_id}")
+        session.createDataFrame([(epoch_id,)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{result_path}/_versions")
 
-    return _running(counts, checkpoint_path, result_path, shape=rank, available_now=available_now)
+    writer = (
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(merge)
+    )
+    return _start(writer, available_now, "1 minute")
 
 
 def start_hourly_tag_counts(

@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from geotally.operators import country_tag_counts, parse_photo_lines, top_k_per_group
+from geotally.operators.ranking import by_count_then
 from geotally.plans import corpus, photos, upsert
+from geotally.plans.pairs import tag_pairs
 from geotally.sources import tables
 from geotally.streaming import jobs as streams
 
@@ -32,7 +35,8 @@ def test_word_count_survives_restart(spark, sf001, scratch_dir):
     source, cp, out = fresh(scratch_dir, "src"), fresh(scratch_dir, "cp"), fresh(scratch_dir, "out")
     for _ in feed(tables.corpus_lines(spark, sf001), "line_id", source):
         streams.start_word_count(spark, source, cp, out).awaitTermination()
-    assert sorted(spark.read.parquet(out).collect()) == sorted(corpus.word_count(spark, sf001).collect())
+    got = streams.read_latest(spark, out, ["word"])
+    assert sorted(got.collect()) == sorted(corpus.word_count(spark, sf001).collect())
 
 
 def test_rerun_without_new_files_changes_nothing(spark, sf001, scratch_dir):
@@ -41,7 +45,20 @@ def test_rerun_without_new_files_changes_nothing(spark, sf001, scratch_dir):
     for _ in feed(tables.photo_lines(spark, sf001), "arrived_at", source):
         streams.start_country_tag_counts(spark, source, boxes, cp, out).awaitTermination()
     streams.start_country_tag_counts(spark, source, boxes, cp, out).awaitTermination()
-    assert sorted(spark.read.parquet(out).collect()) == sorted(photos.country_tag_count(spark, sf001).collect())
+    got = streams.read_latest(spark, out, ["country", "tag"])
+    assert sorted(got.collect()) == sorted(photos.country_tag_count(spark, sf001).collect())
+
+
+def test_top_tags_stream_is_exact_after_each_phase(spark, sf001, scratch_dir):
+    source, cp, out = fresh(scratch_dir, "src"), fresh(scratch_dir, "cp"), fresh(scratch_dir, "out")
+    boxes = tables.country_boxes(spark, sf001)
+    for _ in feed(tables.photo_lines(spark, sf001), "arrived_at", source, parts=6):
+        streams.start_top_tags(spark, source, boxes, cp, out).awaitTermination()
+        seen = spark.read.parquet(source)
+        exact = top_k_per_group(
+            country_tag_counts(tag_pairs(parse_photo_lines(seen), boxes)), ["country"], by_count_then("tag"), 8
+        ).select("country", "tag", "n", "rank")
+        assert sorted(streams.read_ranking(spark, out).collect()) == sorted(exact.collect())
 
 
 def test_dedup_keeps_first_arrival(spark, sf001, scratch_dir):
