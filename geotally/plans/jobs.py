@@ -36,6 +36,7 @@ from geotally.sources import (
     tables,
     write_key_value_text,
     write_sharded_key_value_text,
+    write_run,
     write_stage,
 )
 
@@ -221,13 +222,14 @@ def photo_feed_ingest_job(
 ) -> DataFrame:
     """Write a typed photo table and a quarantine of unreadable lines; return the typed table.
 
-    Both outputs are written in overwrite mode, so rerunning on the same
-    input replaces them instead of adding rows.
+    Each output is written as a new run of its table (see
+    :mod:`geotally.sources.versioned`), so rerunning on the same input
+    replaces what readers see instead of adding rows, and nothing is deleted.
     """
     lines = spark.read.schema(tables.PHOTO_LINES_SCHEMA).parquet(tables.table_path(tables_dir, "photo_lines"))
     boxes = tables.country_boxes(spark, tables_dir)
     out = output_path or fresh_path(spark, "photos_typed")
     quarantine = quarantine_path or fresh_path(spark, "photos_quarantine")
-    typed_photos(lines, boxes).write.mode("overwrite").parquet(out)
-    quarantined_short_lines(lines).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(out)
+    typed = write_run(typed_photos(lines, boxes), out)
+    write_run(quarantined_short_lines(lines), quarantine)
+    return spark.read.parquet(typed)

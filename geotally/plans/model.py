@@ -102,11 +102,11 @@ def country_from_tags_model(
     training, holdout = labelled.where(~held), labelled.where(held)
     model = train_country_model(training)
     path = model_path or fresh_path(spark, "country_from_tags_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     row = holdout_report(model, holdout, training)
     fields = ("accuracy", "holdout_lines", "majority_country", "baseline_accuracy")
     report = spark.createDataFrame([tuple(row[f] for f in fields)], REPORT_SCHEMA)
-    report.write.mode("overwrite").parquet(f"{path}/holdout_report")
+    report.write.parquet(f"{path}/holdout_report")
     log.info(
         "holdout accuracy %.3f on %d lines; always %s scores %.3f",
         row["accuracy"] or 0.0,

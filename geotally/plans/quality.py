@@ -18,7 +18,7 @@ from geotally.operators import (
 )
 from geotally.plans.pairs import all_lines_geocoded, boxes, parsed_lines, policy_lines, tag_pairs
 from geotally.session import fresh_path
-from geotally.sources import tables
+from geotally.sources import tables, write_run
 
 _MICROS_PER_SECOND = 1_000_000
 _LATE_SECONDS = 24 * 3600
@@ -36,14 +36,13 @@ def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def photo_quarantine(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write every line the lenient jobs ignore, with its reason, as a Parquet table, and read it back."""
+    """Write every line the lenient jobs ignore, with its reason, as a new run of a table; read it back."""
     lines = categorized_lines(parsed_lines(spark, tables_dir), boxes(spark, tables_dir))
     quarantined = lines.where(F.col("category") != "ok").select(
         "line_id", "source_file", "arrived_at", F.col("category").alias("reason"), "value"
     )
     path = output_path or fresh_path(spark, "photo_quarantine")
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_run(quarantined, path))
 
 
 def _with_photo_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,11 +83,10 @@ def latest_line_per_photo(lines: DataFrame) -> DataFrame:
 
 
 def photo_dedup(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write one line per photo id (the latest arrived) as a Parquet table and read it back."""
+    """Write one line per photo id (the latest arrived) as a new run of a table and read it back."""
     deduped = latest_line_per_photo(_with_photo_id(spark, tables_dir))
     path = output_path or fresh_path(spark, "photo_dedup")
-    deduped.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_run(deduped, path))
 
 
 def top_tags_dedup(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:

@@ -2,14 +2,15 @@
 
 The table lives in one folder:
 
-* ``totals/version=N/`` — Parquet; each applied step writes a whole new
-  version (copy-on-write merge of the previous version and the new
-  contributions) in overwrite mode, so a retried step replaces its own
-  partial output and never duplicates it;
-* ``applied/`` — a Parquet log of ``(batch_id, delivered_at, version)``
-  appended after the version is written.  The committed version is the
-  greatest ``version`` in the log; anything newer in ``totals/`` is an
-  unfinished step and is ignored, then overwritten.
+* ``totals/version-N-<id>/`` — Parquet; each applied step writes a whole
+  new version (copy-on-write merge of the previous version and the new
+  contributions) into a new, uniquely named folder;
+* ``applied/`` — a Parquet log of ``(batch_id, delivered_at, version,
+  folder)`` appended after the version is written; that one append commits
+  the step, and its marker row names the version's folder.  The committed
+  version is the greatest ``version`` in the log.  A step that stopped
+  before its append left a folder nobody reads; the retry writes a new one.
+  Nothing is ever deleted or overwritten.
 
 A batch counts once: only the rows of its earliest delivery apply, and a
 batch id already in the log is never applied again, so re-running a job
@@ -20,30 +21,22 @@ by one gives the same state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geotally.plans.batches import chosen_deliveries, rows_of_deliveries
 from geotally.session import fresh_path
 from geotally.sources import tables
+from geotally.sources.versioned import read_parquet_or_none
 
 TOTALS_SCHEMA = "country STRING, tag STRING, n BIGINT, last_batch_id BIGINT, updated_at TIMESTAMP"
-APPLIED_SCHEMA = "batch_id BIGINT, delivered_at TIMESTAMP, version BIGINT"
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
+APPLIED_SCHEMA = "batch_id BIGINT, delivered_at TIMESTAMP, version BIGINT, folder STRING"
 
 
 def applied_log(spark: SparkSession, table_path: str) -> DataFrame:
-    log = _read_or_none(spark, f"{table_path}/applied", APPLIED_SCHEMA)
+    log = read_parquet_or_none(spark, f"{table_path}/applied", APPLIED_SCHEMA)
     return log if log is not None else spark.createDataFrame([], APPLIED_SCHEMA)
 
 
@@ -56,8 +49,15 @@ def committed_version(spark: SparkSession, table_path: str) -> int:
 def read_totals(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
     """The totals of a version (the committed one by default)."""
     version = committed_version(spark, table_path) if version is None else version
-    totals = _read_or_none(spark, f"{table_path}/totals/version={version}", TOTALS_SCHEMA) if version else None
-    return totals if totals is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    marker = (
+        applied_log(spark, table_path)
+        .where((F.col("version") == version) & F.col("folder").isNotNull())
+        .select("folder")
+        .first()
+    )
+    if not version or marker is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_path}/totals/{marker['folder']}")
 
 
 def _contributions(rows: DataFrame) -> DataFrame:
@@ -114,9 +114,12 @@ def apply_batches(
             F.max("updated_at").alias("updated_at"),
         )
     )
-    merged.write.mode("overwrite").parquet(f"{table_path}/totals/version={target}")
-    entries = fresh.withColumn("version", F.lit(target).cast("bigint"))
-    marker = spark.createDataFrame([(None, None, target)], APPLIED_SCHEMA)
+    folder = f"version-{target:06d}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table_path}/totals/{folder}")
+    entries = fresh.withColumn("version", F.lit(target).cast("bigint")).withColumn(
+        "folder", F.lit(None).cast("string")
+    )
+    marker = spark.createDataFrame([(None, None, target, folder)], APPLIED_SCHEMA)
     entries.unionByName(marker).write.mode("append").parquet(f"{table_path}/applied")
     return target
 

@@ -10,6 +10,7 @@ from geotally.sources.tables import (
     read_table,
     table_path,
 )
+from geotally.sources.versioned import latest_folder, latest_run, read_latest_run, write_run
 from geotally.sources.text import (
     read_key_value_text,
     read_text_lines,
@@ -23,6 +24,10 @@ __all__ = [
     "SCHEMAS",
     "STAGE_SCHEMA",
     "count_batches",
+    "latest_folder",
+    "latest_run",
+    "read_latest_run",
+    "write_run",
     "corpus_lines",
     "country_boxes",
     "photo_lines",

@@ -31,7 +31,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +42,7 @@ from geotally.operators.ranking import by_count_then
 from geotally.plans.jobs import quarantined_short_lines, typed_photos
 from geotally.plans.pairs import tag_pairs
 from geotally.plans.upsert import apply_batches
-from geotally.sources import tables
+from geotally.sources import latest_folder, latest_run, tables, write_run
 
 # Ship this module's state functions by value, so executors run them
 # without having the package installed.
@@ -138,29 +137,14 @@ def start_country_tag_counts(
 
 
 RANKING_SCHEMA = "country STRING, tag STRING, n BIGINT, rank BIGINT"
-VERSIONS_SCHEMA = "version BIGINT"
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
-
-
-def _committed_version(spark: SparkSession, path: str) -> int | None:
-    log = _read_or_none(spark, f"{path}/_versions", VERSIONS_SCHEMA)
-    return None if log is None else log.agg(F.max("version")).first()[0]
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a running top-K table."""
-    version = _committed_version(spark, path)
-    if version is None:
+    folder = latest_folder(spark, path)
+    if folder is None:
         return spark.createDataFrame([], RANKING_SCHEMA)
-    return spark.read.schema(RANKING_SCHEMA).parquet(f"{path}/version={version}")
+    return spark.read.schema(RANKING_SCHEMA).parquet(folder)
 
 
 def start_top_tags(
@@ -183,7 +167,7 @@ def start_top_tags(
 
     def merge(changed: DataFrame, epoch_id: int) -> None:
         session = changed.sparkSession
-        done = _committed_version(session, result_path)
+        done = latest_run(session, result_path)
         if done is not None and done >= epoch_id:
             return
         previous = read_ranking(session, result_path).select("country", "tag", "n")
@@ -191,8 +175,7 @@ def start_top_tags(
             F.max("n").alias("n")
         )
         ranked = top_k_per_group(candidates, ["country"], by_count_then("tag"), k, salt_cols=["tag"])
-        ranked.select("country", "tag", "n", "rank").write.mode("overwrite").parquet(f"{result_path}/version={epoch_id}")
-        session.createDataFrame([(epoch_id,)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{result_path}/_versions")
+        write_run(ranked.select("country", "tag", "n", "rank"), result_path, run=epoch_id)
 
     writer = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(merge)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geotally.plans import jobs, photos, upsert
 from geotally.plans.jobs import MalformedInputError
-from geotally.sources import tables
+from geotally.sources import read_latest_run, tables
 
 
 def fresh(scratch_dir, name):
@@ -123,7 +123,7 @@ def test_ingest_rerun_replaces_output(spark, sf001, scratch_dir):
     second = jobs.photo_feed_ingest_job(spark, sf001, out, quarantine).count()
     total = tables.photo_lines(spark, sf001).count()
     assert first == second
-    assert first + spark.read.parquet(quarantine).count() == total
+    assert first + read_latest_run(spark, quarantine).count() == total
 
 
 def test_upsert_applies_each_batch_once(spark, sf001, scratch_dir):
@@ -148,8 +148,9 @@ def test_upsert_one_by_one_equals_all_at_once(spark, sf001, scratch_dir):
 def test_unfinished_step_is_redone(spark, sf001, scratch_dir):
     table = fresh(scratch_dir, "crash")
     batches = tables.count_batches(spark, sf001)
-    # A step that wrote its version but stopped before logging it.
-    spark.createDataFrame([("XX", "t", 99, 1, None)], upsert.TOTALS_SCHEMA).write.parquet(f"{table}/totals/version=1")
+    # A made-up step that wrote its version folder but stopped before committing it.
+    orphan = spark.createDataFrame([("XX", "t", 99, 1, None)], upsert.TOTALS_SCHEMA)
+    orphan.write.parquet(f"{table}/totals/version-000001-unfinished")
     upsert.apply_batches(spark, batches, table)
     got = sorted(upsert.read_totals(spark, table).collect())
     assert got == sorted(upsert.count_batches_upsert(spark, sf001, fresh(scratch_dir, "ok")).collect())
@@ -160,3 +161,15 @@ def test_ranking_job_refuses_existing_output_before_reading(spark, sf001, scratc
     spark.createDataFrame([("x",)], "value string").write.text(out)
     with pytest.raises(FileExistsError):
         jobs.top_tags_job(spark, "/nonexistent", tables.table_path(sf001, "country_boxes"), out, 8)
+
+
+def test_outputs_are_never_overwritten(spark, sf001, scratch_dir):
+    out = fresh(scratch_dir, "dedup")
+    from geotally.plans import quality
+
+    quality.photo_dedup(spark, sf001, out)
+    first_runs = sorted(p for p in os.listdir(out) if p.startswith("run-"))
+    again = quality.photo_dedup(spark, sf001, out)
+    runs = sorted(p for p in os.listdir(out) if p.startswith("run-"))
+    assert len(runs) == 2 and first_runs[0] in runs
+    assert sorted(read_latest_run(spark, out).collect()) == sorted(again.collect())
