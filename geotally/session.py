@@ -20,6 +20,19 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for large clusters: scan splits of 256 MB, many initial shuffle
+# partitions that adaptive execution coalesces to about 256 MB each, and
+# skewed join partitions split at runtime.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
 
 def build_session(app_name: str = "geotally", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the UTC session time zone."""
