@@ -4,8 +4,9 @@ Pairs are counted with the a-priori pruning rule: a pair can only be on
 ``min_lines`` lines if each of its tags is, so each line first drops the
 tags that are rare in its country.  The pair rows that remain are counted
 with a partial aggregation.  The per-line tag sets feed both the tag
-frequencies and the pairs, so they are checkpointed once to the shared
-checkpoint folder instead of parsing and geocoding the raw lines twice.
+frequencies and the pairs, so they are materialised once in a shared
+folder (:func:`geotally.session.cut_lineage`) instead of parsing and
+geocoding the raw lines twice.
 """
 
 from __future__ import annotations
