@@ -12,6 +12,7 @@ from geotally.functions.text import (
     normalize_word,
     split_tags,
     split_tsv,
+    tsv_field_count,
     words,
 )
 from geotally.functions.time import epoch_day, taken_month, utc_day
@@ -27,6 +28,7 @@ __all__ = [
     "split_tags",
     "split_tsv",
     "taken_month",
+    "tsv_field_count",
     "utc_day",
     "words",
 ]

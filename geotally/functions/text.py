@@ -25,11 +25,17 @@ def words(col: Column) -> Column:
 def split_tsv(col: Column) -> Column:
     """Tab-separated fields with trailing empty fields removed.
 
-    A blank line, or one made only of tabs, gives an empty array.  An empty
-    field before the last non-empty one stays an empty string.
+    A blank line, or one made only of tabs, gives ``['']``: callers count it
+    as no field at all (see :func:`tsv_field_count`).  An empty field before
+    the last non-empty one stays an empty string.
     """
-    kept = F.regexp_replace(col, r"\t+$", "")
-    return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, "\t", -1))
+    return F.split(F.rtrim(col, F.lit("\t")), "\t", -1)
+
+
+def tsv_field_count(fields: Column) -> Column:
+    """Number of fields in a :func:`split_tsv` array: 0 for a blank line."""
+    return F.when((F.size(fields) == 1) & (F.get(fields, 0) == ""), F.lit(0)).otherwise(F.size(fields))
+
 
 
 def split_tags(col: Column) -> Column:

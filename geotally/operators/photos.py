@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions import is_java_double, parse_java_double, split_tags, split_tsv
+from geotally.functions import parse_java_double, split_tags, split_tsv, tsv_field_count
 
 # Zero-based positions of the fields the jobs read.
 PHOTO_ID, OWNER, TAKEN, UPLOADED, TAGS, LON, LAT = 0, 1, 3, 4, 8, 10, 11
@@ -31,6 +31,8 @@ PARSED_COLUMNS = [
     "tags",
     "lon_raw",
     "lat_raw",
+    "lon",
+    "lat",
 ]
 
 ON_MALFORMED = ("drop", "fail")
@@ -41,21 +43,30 @@ def parse_photo_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``n_fields`` counts the fields left after trailing empty ones are
     removed (a blank line has 0).  A field at position ``n_fields`` or more is
-    null; an empty field before the last non-empty one is ``''``.
+    null; an empty field before the last non-empty one is ``''``.  ``lon``
+    and ``lat`` are the coordinates parsed as Java numbers for lines with 12
+    or more fields, null otherwise (NaN and infinities kept).
     """
     # The fields are produced by a one-row generator: filters on them then
     # stay above it instead of being pushed down as copies of the split, so
-    # each line is split exactly once.
+    # each line is split, and each coordinate parsed, exactly once.
     def fields_of(f: Column) -> Column:
+        n = tsv_field_count(f)
+
+        def field(i: int) -> Column:
+            return F.when(n > i, F.get(f, i))
+
         return F.struct(
-            F.size(f).cast("int").alias("n_fields"),
-            F.get(f, PHOTO_ID).alias("photo_id"),
-            F.get(f, OWNER).alias("owner"),
-            F.get(f, TAKEN).alias("taken_raw"),
-            F.get(f, UPLOADED).alias("uploaded_raw"),
-            F.get(f, TAGS).alias("tags"),
-            F.get(f, LON).alias("lon_raw"),
-            F.get(f, LAT).alias("lat_raw"),
+            n.cast("int").alias("n_fields"),
+            field(PHOTO_ID).alias("photo_id"),
+            field(OWNER).alias("owner"),
+            field(TAKEN).alias("taken_raw"),
+            field(UPLOADED).alias("uploaded_raw"),
+            field(TAGS).alias("tags"),
+            field(LON).alias("lon_raw"),
+            field(LAT).alias("lat_raw"),
+            F.when(n >= 12, parse_java_double(F.get(f, LON))).alias("lon"),
+            F.when(n >= 12, parse_java_double(F.get(f, LAT))).alias("lat"),
         )
 
     parsed = F.transform(F.array(split_tsv(F.col(value_col))), fields_of)
@@ -64,15 +75,13 @@ def parse_photo_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def lenient_condition() -> Column:
     """Lines with at least 12 fields and two coordinates that are numbers."""
-    return (
-        (F.col("n_fields") >= 12)
-        & is_java_double(F.col("lon_raw"))
-        & is_java_double(F.col("lat_raw"))
-    )
+    return F.col("lon").isNotNull() & F.col("lat").isNotNull()
 
 
 def with_coordinates(parsed: DataFrame) -> DataFrame:
-    """Add ``lon`` and ``lat``: the parsed numbers for lines with 12 or more fields, else null."""
+    """``parsed`` with ``lon`` and ``lat`` (already there for :func:`parse_photo_lines` output)."""
+    if "lon" in parsed.columns and "lat" in parsed.columns:
+        return parsed
     full = F.col("n_fields") >= 12
     return parsed.withColumn("lon", F.when(full, parse_java_double(F.col("lon_raw")))).withColumn(
         "lat", F.when(full, parse_java_double(F.col("lat_raw")))
@@ -80,7 +89,7 @@ def with_coordinates(parsed: DataFrame) -> DataFrame:
 
 
 def lenient_lines(parsed: DataFrame) -> DataFrame:
-    """Keep the lines of the lenient policy and add ``lon`` and ``lat``.
+    """Keep the lines of the lenient policy (with their ``lon`` and ``lat``).
 
     NaN and infinite coordinates are kept as values; they lie in no box.
     """
@@ -97,7 +106,7 @@ def guarded_failure_reason() -> Column:
     """
     m = F.col("n_fields")
     present = (F.col("tags") != "") & (F.col("lon_raw") != "") & (F.col("lat_raw") != "")
-    numeric = is_java_double(F.col("lon_raw")) & is_java_double(F.col("lat_raw"))
+    numeric = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     return (
         F.when(m < 9, F.lit("short"))
         .when((m < 12) & (F.col("tags") != ""), F.lit("no_coordinates"))
@@ -108,17 +117,16 @@ def guarded_failure_reason() -> Column:
 def guarded_condition() -> Column:
     """Lines of the guarded policy: 12 or more fields, tags and coordinates present and numeric."""
     return (
-        (F.col("n_fields") >= 12)
-        & (F.col("tags") != "")
+        (F.col("tags") != "")
         & (F.col("lon_raw") != "")
         & (F.col("lat_raw") != "")
-        & is_java_double(F.col("lon_raw"))
-        & is_java_double(F.col("lat_raw"))
+        & F.col("lon").isNotNull()
+        & F.col("lat").isNotNull()
     )
 
 
 def guarded_lines(parsed: DataFrame, on_malformed: str = "fail") -> DataFrame:
-    """Keep the lines of the guarded policy and add ``lon`` and ``lat``.
+    """Keep the lines of the guarded policy (with their ``lon`` and ``lat``).
 
     With ``on_malformed='fail'`` the query raises an error as soon as it
     meets a line that :func:`guarded_failure_reason` rejects; the check is a
@@ -169,10 +177,7 @@ def line_category(country_col: str = "country") -> Column:
         .when(m < 9, F.lit("short"))
         .when(m < 12, F.lit("no_coordinates"))
         .when((F.col("lon_raw") == "") | (F.col("lat_raw") == ""), F.lit("empty_coordinate"))
-        .when(
-            ~(is_java_double(F.col("lon_raw")) & is_java_double(F.col("lat_raw"))),
-            F.lit("bad_number"),
-        )
+        .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("bad_number"))
         .when(F.col(country_col).isNull(), F.lit("no_country"))
         .otherwise(F.lit("ok"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.ranking import by_count_then
-from geotally.functions import parse_decimal_integer, parse_java_double, split_tags
+from geotally.functions import parse_decimal_integer, split_tags
 from geotally.operators import (
     country_tag_counts,
     guarded_failures,
@@ -195,8 +195,8 @@ def typed_photos(lines: DataFrame, boxes: DataFrame) -> DataFrame:
         "owner",
         F.when(F.abs(uploaded) <= F.lit(9_000_000_000_000), F.timestamp_seconds(uploaded)).alias("uploaded_at"),
         split_tags(F.col("tags")).alias("tags"),
-        parse_java_double(F.col("lon_raw")).alias("lon"),
-        parse_java_double(F.col("lat_raw")).alias("lat"),
+        "lon",
+        "lat",
         "source_file",
         "arrived_at",
     )

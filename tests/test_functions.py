@@ -17,6 +17,7 @@ from geotally.functions import (
     split_tags,
     split_tsv,
     taken_month,
+    tsv_field_count,
     words,
 )
 
@@ -58,16 +59,18 @@ def test_tags_follow_java_split(spark, tags, expected):
 
 
 @pytest.mark.parametrize(
-    "line, expected",
+    "line, expected, count",
     [
-        ("", []),
-        ("\t\t", []),
-        ("a\t\tb\t\t", ["a", "", "b"]),
-        ("\ta", ["", "a"]),
+        ("", [""], 0),
+        ("\t\t", [""], 0),
+        ("a\t\tb\t\t", ["a", "", "b"], 3),
+        ("\ta", ["", "a"], 2),
+        ("a", ["a"], 1),
     ],
 )
-def test_tsv_fields_drop_trailing_empties(spark, line, expected):
+def test_tsv_fields_drop_trailing_empties(spark, line, expected, count):
     assert one(spark, split_tsv, line) == expected
+    assert one(spark, lambda c: tsv_field_count(split_tsv(c)), line) == count
 
 
 @pytest.mark.parametrize(
