@@ -47,30 +47,31 @@ def parse_photo_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     and ``lat`` are the coordinates parsed as Java numbers for lines with 12
     or more fields, null otherwise (NaN and infinities kept).
     """
-    # The fields are produced by a one-row generator: filters on them then
-    # stay above it instead of being pushed down as copies of the split, so
-    # each line is split, and each coordinate parsed, exactly once.
-    def fields_of(f: Column) -> Column:
-        n = tsv_field_count(f)
-
-        def field(i: int) -> Column:
-            return F.when(n > i, F.get(f, i))
-
-        return F.struct(
-            n.cast("int").alias("n_fields"),
-            field(PHOTO_ID).alias("photo_id"),
-            field(OWNER).alias("owner"),
-            field(TAKEN).alias("taken_raw"),
-            field(UPLOADED).alias("uploaded_raw"),
-            field(TAGS).alias("tags"),
-            field(LON).alias("lon_raw"),
-            field(LAT).alias("lat_raw"),
-            F.when(n >= 12, parse_java_double(F.get(f, LON))).alias("lon"),
-            F.when(n >= 12, parse_java_double(F.get(f, LAT))).alias("lat"),
-        )
-
-    parsed = F.transform(F.array(split_tsv(F.col(value_col))), fields_of)
-    return lines.select(*[F.col(c) for c in lines.columns], F.inline(parsed))
+    # The split is computed once in a projection; the fields then come out
+    # of a one-row generator over it.  Filters on the fields stay above the
+    # generator instead of being pushed down as copies of the split, so each
+    # line is split, and each coordinate parsed, exactly once, all inside
+    # whole-stage code generation.
+    f = F.col("_fields")
+    n = tsv_field_count(f)
+
+    def field(i: int) -> Column:
+        return F.when(n > i, F.get(f, i))
+
+    fields = F.struct(
+        n.cast("int").alias("n_fields"),
+        field(PHOTO_ID).alias("photo_id"),
+        field(OWNER).alias("owner"),
+        field(TAKEN).alias("taken_raw"),
+        field(UPLOADED).alias("uploaded_raw"),
+        field(TAGS).alias("tags"),
+        field(LON).alias("lon_raw"),
+        field(LAT).alias("lat_raw"),
+        F.when(n >= 12, parse_java_double(F.get(f, LON))).alias("lon"),
+        F.when(n >= 12, parse_java_double(F.get(f, LAT))).alias("lat"),
+    )
+    split = lines.withColumn("_fields", split_tsv(F.col(value_col)))
+    return split.select(*[F.col(c) for c in lines.columns], F.inline(F.array(fields)))
 
 
 def lenient_condition() -> Column:
