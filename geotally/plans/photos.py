@@ -317,3 +317,12 @@ def tag_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = monthly.join(shifted, ["country", "tag", "month"], "left")
     prev = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
     return joined.select("country", "tag", "month", "n", prev.alias("prev_n"), (F.col("n") - prev).alias("change"))
+
+
+def owner_country_top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:
+    """The K most used tags of each owner in each country, to show what a bulk account posts where."""
+    pairs = lenient_pairs(spark, tables_dir, keep=["owner"]).where(F.col("owner").isNotNull() & (F.col("owner") != ""))
+    counts = count_by(pairs, ["owner", "country", "tag"])
+    return top_k_per_group(counts, ["owner", "country"], by_count_then("tag"), k, salt_cols=["tag"]).select(
+        "owner", "country", "tag", "n", "rank"
+    )

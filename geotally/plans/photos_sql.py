@@ -147,3 +147,9 @@ SELECT m.country, m.tag, m.month, m.n, coalesce(p.n, 0)::BIGINT AS prev_n, (m.n
 FROM monthly m LEFT JOIN monthly p
   ON p.country = m.country AND p.tag = m.tag
  AND strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') = p.month"""
+
+OWNER_COUNTRY_TOP_TAGS_SQL = PHOTO_CTES + """
+SELECT owner, country, tag, n, rank FROM (
+  SELECT owner, country, tag, count(*)::BIGINT AS n,
+         (row_number() OVER (PARTITION BY owner, country ORDER BY count(*) DESC, tag))::BIGINT AS rank
+  FROM lenient_pairs WHERE owner IS NOT NULL AND owner <> '' GROUP BY owner, country, tag) WHERE rank <= 8"""

@@ -43,6 +43,7 @@ CASES = [
     (photos.owner_activity, photos_sql.OWNER_ACTIVITY_SQL),
     (photos.tag_job_counters, photos_sql.TAG_JOB_COUNTERS_SQL),
     (photos.owner_top_tags, photos_sql.OWNER_TOP_TAGS_SQL),
+    (photos.owner_country_top_tags, photos_sql.OWNER_COUNTRY_TOP_TAGS_SQL),
     (photos.tag_monthly_trend, photos_sql.TAG_MONTHLY_TREND_SQL),
     (tag_pair_counts, photos_sql.TAG_PAIR_LINE_COUNTS_SQL),
     (quality.malformed_line_report, quality_sql.LINE_DEFECTS_BY_FILE_SQL),
