@@ -22,19 +22,21 @@ from pyspark.sql import functions as F
 
 from geotally.llm.texts import saved, slices, text_bytes
 
-FREQUENT_WORDS = 223
-LENGTH_CLASSES = 32
+FREQUENT_WORDS = 167
+LENGTH_CLASSES = 24
 CLASSES = FREQUENT_WORDS + LENGTH_CLASSES + 1
 EDGE = CLASSES - 1
 SIDE = 2
-HIDDEN = 24
+HIDDEN = 16
 TRAINING_ROUNDS = 2
 # Every text is trained on, at one window in so many.
-TRAINING_STRIDE = 16
-BATCH = 512
+TRAINING_STRIDE = 32
+BATCH = 1024
 RATE = 0.05
+# Keeps the sum of HIDDEN weights and a prior within the range of single-precision exponentials.
+MOST_WEIGHT = 4.0
 # Windows scored at a time, and distinct words one task counts before passing them on.
-SCORED_WINDOWS = 16_384
+SCORED_WINDOWS = 2_048
 COUNTED_WORDS = 300_000
 
 
@@ -119,21 +121,30 @@ def windows(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return around, line[place], owner
 
 
-def predict(around: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log probabilities of all classes for the masked words."""
-    hidden = w["bias"] + sum(w["look"][i][around[:, i]] for i in range(2 * SIDE))
-    hidden = np.tanh(hidden)
-    logits = hidden @ w["out"] + w["prior"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def hidden_layer(around: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    return np.tanh(w["bias"] + sum(w["look"][i][around[:, i]] for i in range(2 * SIDE)))
+
+
+def exponentials(hidden: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Unnormalised probabilities of all classes; finite, as the weights stay within ``MOST_WEIGHT``."""
+    logits = hidden @ w["out"]
+    logits += w["prior"]
+    return np.exp(logits, out=logits)
+
+
+def log_probability(around: np.ndarray, masked: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Log probability of each masked word given the words around it."""
+    all_classes = exponentials(hidden_layer(around, w), w)
+    return np.log(all_classes[np.arange(len(masked)), masked] / all_classes.sum(axis=1))
 
 
 def train_on(around: np.ndarray, masked: np.ndarray, w: dict[str, np.ndarray], slope: dict[str, np.ndarray]) -> None:
     """One AdaGrad step per batch, changing ``w`` in place."""
     for at in range(0, len(masked), BATCH):
         x, y = around[at : at + BATCH], masked[at : at + BATCH]
-        hidden, logp = predict(x, w)
-        d = np.exp(logp)
+        hidden = hidden_layer(x, w)
+        d = exponentials(hidden, w)
+        d /= d.sum(axis=1, keepdims=True)
         d[np.arange(len(y)), y] -= 1
         d /= len(y)
         back = (d @ w["out"].T) * (1 - hidden**2)
@@ -143,6 +154,7 @@ def train_on(around: np.ndarray, masked: np.ndarray, w: dict[str, np.ndarray], s
         for name, g in (("look", look), ("bias", back.sum(axis=0)), ("out", hidden.T @ d), ("prior", d.sum(axis=0))):
             slope[name] += g * g
             w[name] -= RATE * g / (np.sqrt(slope[name]) + 1e-6)
+            np.clip(w[name], -MOST_WEIGHT, MOST_WEIGHT, out=w[name])
 
 
 def train(texts: DataFrame) -> dict[str, np.ndarray]:
@@ -204,8 +216,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
             around, masked, owner = windows(rows["classes"])
             own = np.empty(len(masked))
             for at in range(0, len(masked), SCORED_WINDOWS):
-                y = masked[at : at + SCORED_WINDOWS]
-                own[at : at + len(y)] = predict(around[at : at + len(y)], shared.value)[1][np.arange(len(y)), y]
+                part = slice(at, at + SCORED_WINDOWS)
+                own[part] = log_probability(around[part], masked[part], shared.value)
             total = np.bincount(owner, weights=own, minlength=len(rows["doc_id"]))
             size = np.bincount(owner, minlength=len(rows["doc_id"]))
             mean = pa.array(total / np.maximum(size, 1), mask=size == 0)

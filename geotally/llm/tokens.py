@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from math import log
-from os.path import commonprefix
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -55,25 +54,42 @@ class PieceTrie:
 def count_tokens(words: list[str], trie: PieceTrie) -> dict[str, int]:
     """Tokens in the likeliest segmentation of each word; of equally likely ones, the shortest."""
     counts = {}
+    root, byte_score = trie.root, trie.byte_score
     # Per prefix length: best score, its tokens (negative), and the pieces under way with their start.
     stack: list[tuple[float, int, list]] = [(0.0, 0, [])]
     before = ""
     for word in sorted(words):
         marked = WORD_START + word
-        del stack[len(commonprefix((before, marked))) + 1 :]
-        for char in marked[len(stack) - 1 :]:
-            score, tokens, open_ = stack[-1]
-            size = len(char.encode("utf-8", "surrogatepass"))
-            best = (score + size * trie.byte_score, tokens - size)
+        shared = 0
+        while before[shared : shared + 1] == marked[shared : shared + 1] != "":
+            shared += 1
+        del stack[shared + 1 :]
+        score, tokens, open_ = stack[-1]
+        for char in marked[shared:]:
             going = []
-            for node, start_score, start_tokens in (*open_, (trie.root, score, tokens)):
-                node = node.get(char)
-                if node is not None:
+            best, fewest = -inf, 0
+            for node, start_score, start_tokens in open_:
+                if char in node:
+                    node = node[char]
                     going.append((node, start_score, start_tokens))
                     if None in node:
-                        best = max(best, (start_score + node[None], start_tokens - 1))
-            stack.append((*best, going))
-        counts[word] = -stack[-1][1]
+                        reached = start_score + node[None]
+                        if reached > best or reached == best and start_tokens > fewest:
+                            best, fewest = reached, start_tokens
+            if char in root:
+                node = root[char]
+                going.append((node, score, tokens))
+                if None in node:
+                    reached = score + node[None]
+                    if reached > best or reached == best and tokens > fewest:
+                        best, fewest = reached, tokens
+            if score + byte_score > best:
+                size = len(char.encode())
+                if score + size * byte_score > best:
+                    best, fewest = score + size * byte_score, tokens - size + 1
+            score, tokens, open_ = best, fewest - 1, going
+            stack.append((score, tokens, open_))
+        counts[word] = -tokens
         before = marked
     return counts
 
