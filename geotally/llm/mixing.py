@@ -168,7 +168,9 @@ def mix_plan(
             (F.col("to") - F.col("from")).alias("n_words"),
         )
     )
-    return runs.join(output_slots(sources, block_words, shards), ["source_no", "block_no"]).select(
+    # The slots grow with the corpus although they come from a few source rows, so they must not be broadcast.
+    slots = output_slots(sources, block_words, shards).hint("merge")
+    return runs.join(slots, ["source_no", "block_no"]).select(
         "shard", "slot", "source_no", "doc_id", "start_word", "n_words"
     )
 
