@@ -15,15 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Java's String.trim() removes: U+0000 to U+0020.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The Java floating literal grammar (Double.valueOf), anchored.
 _DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
 _HEX = r"0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
-JAVA_DOUBLE_PATTERN = rf"^[+-]?(?:NaN|Infinity|{_DECIMAL}|{_HEX})$"
+JAVA_DOUBLE_PATTERN = rf"^[+-]?(?:NaN|Infinity|{_DECIMAL}|{_HEX})\z"
 
 # A decimal integer: optional sign, ASCII digits only.
-DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _java_trim(col: Column) -> Column:

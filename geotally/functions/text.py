@@ -45,10 +45,9 @@ def split_tags(col: Column) -> Column:
     trailing empty pieces are removed, leading and inner ones kept.  Tags are
     not trimmed, decoded or case-folded.
     """
-    return (
-        F.when(col.rlike(r"^,+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(col, r",+$", ""), ",", -1))
-    )
+    kept = F.rtrim(col, F.lit(","))
+    only_commas = (kept == "") & (col != "")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
 
 
 def decode_tag(col: Column) -> Column:
@@ -61,19 +60,23 @@ def decode_tag(col: Column) -> Column:
     sequence, so the decoded text has more of them than the raw text spells
     out (literally or as ``%EF%BF%BD``).
     """
-    decoded = F.try_url_decode(col)
+    # The decoder itself takes '%+d' for a byte, so the escapes are checked first.
+    decoded = F.when(~col.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(col))
     replacement = "�"
     produced = F.size(F.split(decoded, replacement, -1)) - 1
     literal = F.size(F.split(col, replacement, -1)) - 1
     encoded = F.size(F.split(F.upper(col), "%EF%BF%BD", -1)) - 1
     valid = decoded.isNotNull() & (produced <= literal + encoded)
     chosen = F.when(valid, decoded).otherwise(col)
-    return F.regexp_replace(F.lower(chosen), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.regexp_replace(F.lower(chosen), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
 
 
 def normalize_word(col: Column) -> Column:
     """Lower-cased word without leading or trailing Unicode punctuation (P*).
 
     Inner punctuation stays, so ``l'homme`` and ``peut-être`` are kept whole.
+    Each character is lowered by itself: a capital sigma always becomes ``σ``,
+    also at the end of a word, where lower-casing a whole word gives ``ς``.
     """
-    return F.regexp_replace(F.lower(col), r"^\p{P}+|\p{P}+$", "")
+    lowered = F.lower(F.translate(col, "Σ", "σ"))
+    return F.regexp_replace(lowered, r"^\p{P}+|\p{P}+\z", "")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 _SECONDS_PER_DAY = 86_400
+# The greatest day number of a date and second of a timestamp, which counts microseconds.
+_MOST_DAYS = (1 << 31) - 1
+_MOST_SECONDS = 9_223_372_036_854
 
 # 'YYYY-MM-DD HH:MM:SS', optionally followed by a fraction.
-_TAKEN_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_TAKEN_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def utc_day(ts: Column) -> Column:
@@ -19,10 +22,14 @@ def utc_day(ts: Column) -> Column:
 
 
 def epoch_day(seconds: Column) -> Column:
-    """UTC calendar date of a BIGINT count of epoch seconds (null stays null)."""
+    """UTC calendar date of a BIGINT count of epoch seconds; null beyond what a date holds."""
     days = F.floor(seconds / F.lit(_SECONDS_PER_DAY))
-    in_range = F.abs(days) <= F.lit(2_000_000)
-    return F.when(in_range, F.date_from_unix_date(days.cast("int")))
+    return F.when(days.between(-_MOST_DAYS - 1, _MOST_DAYS), F.date_from_unix_date(days.cast("int")))
+
+
+def epoch_timestamp(seconds: Column) -> Column:
+    """Timestamp of a BIGINT count of epoch seconds; null beyond what a timestamp holds."""
+    return F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))
 
 
 def taken_month(raw: Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.session import cut_lineage
+
 # Ship this module's task functions by value, so executors run them without
 # having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,19 +36,19 @@ def _cells(key: Column, width: int, depth: int) -> Column:
     )
 
 
-def count_min_sketch(df: DataFrame, key_col: str, width: int, depth: int) -> DataFrame:
-    """The sketch as a table ``(row, col, count)`` built from every row of ``df``.
+def count_min_sketch(df: DataFrame, key_col: str, width: int, depth: int, weight: Column | None = None) -> DataFrame:
+    """The sketch as a table ``(row, col, count)`` built from every row of ``df``, each counting ``weight`` (1) times.
 
     Partial aggregation leaves at most ``width * depth`` rows per task.
     """
     return (
-        df.select(F.inline(_cells(F.col(key_col), width, depth)))
+        df.select((F.lit(1) if weight is None else weight).alias("_weight"), F.inline(_cells(F.col(key_col), width, depth)))
         .groupBy("row", "col")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_weight").alias("count"))
     )
 
 
-def count_min_estimates(df: DataFrame, key_col: str, width: int, depth: int) -> DataFrame:
+def count_min_estimates(df: DataFrame, key_col: str, width: int, depth: int, weight: Column | None = None) -> DataFrame:
     """``(key, estimate)`` for every distinct key: the least of its cells in the sketch.
 
     An estimate is never below the true count; with ``width = e / epsilon``
@@ -55,7 +57,7 @@ def count_min_estimates(df: DataFrame, key_col: str, width: int, depth: int) ->
     """
     if width * depth > MAX_SKETCH_CELLS:
         raise ValueError(f"sketch of {width * depth} cells is over the bound of {MAX_SKETCH_CELLS}")
-    sketch = F.broadcast(count_min_sketch(df, key_col, width, depth))
+    sketch = F.broadcast(count_min_sketch(df, key_col, width, depth, weight))
     keys = df.select(key_col).distinct()
     probes = keys.select(key_col, F.inline(_cells(F.col(key_col), width, depth)))
     return (
@@ -110,7 +112,8 @@ def misra_gries_heavy_hitters(
     """
     capacity = math.ceil(1.0 / epsilon)
     schema = f"{group} string, {item} string, count bigint, is_total boolean"
-    summaries = df.select(group, item).mapInPandas(_misra_gries_partition(group, item, capacity), schema)
+    # Small, and read twice: for the totals and for the items.
+    summaries = cut_lineage(df.select(group, item).mapInPandas(_misra_gries_partition(group, item, capacity), schema))
     totals = summaries.where("is_total").groupBy(group).agg(F.sum("count").alias("_total"))
     merged = summaries.where(~F.col("is_total")).groupBy(group, item).agg(F.sum("count").alias("n_estimate"))
     return (

@@ -15,6 +15,7 @@ from geotally.operators.ranking import by_count_then
 from geotally.functions import normalize_word, words
 from geotally.operators import count_by, tokenize, top_k_per_group, word_counts
 from geotally.operators.sketches import count_min_estimates
+from geotally.session import cut_lineage
 from geotally.sources import tables
 
 
@@ -92,7 +93,9 @@ def approx_word_frequencies(
     The sketch has ``ceil(e / epsilon)`` columns and ``ceil(ln(1 / delta))``
     rows, fixed by the parameters and not by the data.
     """
-    tokens = tokenize(tables.corpus_lines(spark, tables_dir).select("value"))
+    # Counted per volume first: the sketch then takes one entry per word and
+    # volume instead of one per occurrence, and the corpus is read once.
+    partial = cut_lineage(word_counts_by_volume(spark, tables_dir))
     width = math.ceil(math.e / epsilon)
     depth = math.ceil(math.log(1.0 / delta))
-    return count_min_estimates(tokens, "word", width, depth).withColumnRenamed("estimate", "n_estimate")
+    return count_min_estimates(partial, "word", width, depth, F.col("n")).withColumnRenamed("estimate", "n_estimate")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.ranking import by_count_then
 from geotally.functions import parse_decimal_integer, split_tags
+from geotally.functions.time import epoch_timestamp
 from geotally.operators import (
     country_tag_counts,
     guarded_failures,
@@ -181,8 +182,12 @@ def country_tag_counts_sharded_export(
 ) -> DataFrame:
     """Write the lenient per-country tag counts as at most ``shards`` sorted files with disjoint keys."""
     path = output_path or fresh_path(spark, "country_tag_counts")
-    write_sharded_key_value_text(country_tag_count(spark, tables_dir), path, ["country", "tag"], "n", shards)
-    return read_key_value_text(spark, path, ["country", "tag"], "n")
+    write_sharded_key_value_text(country_tag_count(spark, tables_dir), path, ["country", "tag"], "n", shards, escape=True)
+    return read_key_value_text(spark, path, ["country", "tag"], "n", escape=True)
+
+
+# Arrival times of the photo feed, to the microsecond.
+FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def typed_photos(lines: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -193,7 +198,7 @@ def typed_photos(lines: DataFrame, boxes: DataFrame) -> DataFrame:
         "line_id",
         parse_decimal_integer(F.col("photo_id")).alias("photo_id"),
         "owner",
-        F.when(F.abs(uploaded) <= F.lit(9_000_000_000_000), F.timestamp_seconds(uploaded)).alias("uploaded_at"),
+        epoch_timestamp(uploaded).alias("uploaded_at"),
         split_tags(F.col("tags")).alias("tags"),
         "lon",
         "lat",
@@ -216,18 +221,22 @@ def quarantined_short_lines(lines: DataFrame) -> DataFrame:
 
 def photo_feed_ingest_job(
     spark: SparkSession,
-    tables_dir: str,
+    feed_path: str,
+    boxes_path: str,
     output_path: str | None = None,
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Write a typed photo table and a quarantine of unreadable lines; return the typed table.
 
+    The feed is text files of JSON lines: each holds one raw tab-separated
+    line (``value``) with its ``line_id``, ``source_file`` and ``arrived_at``.
+
     Each output is written as a new run of its table (see
     :mod:`geotally.sources.versioned`), so rerunning on the same input
     replaces what readers see instead of adding rows, and nothing is deleted.
     """
-    lines = spark.read.schema(tables.PHOTO_LINES_SCHEMA).parquet(tables.table_path(tables_dir, "photo_lines"))
-    boxes = tables.country_boxes(spark, tables_dir)
+    lines = spark.read.schema(tables.PHOTO_LINES_SCHEMA).json(feed_path, timestampFormat=FEED_TIME_FORMAT)
+    boxes = spark.read.schema(tables.COUNTRY_BOXES_SCHEMA).parquet(boxes_path)
     out = output_path or fresh_path(spark, "photos_typed")
     quarantine = quarantine_path or fresh_path(spark, "photos_quarantine")
     typed = write_run(typed_photos(lines, boxes), out)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions import split_tags
 from geotally.plans.pairs import all_lines_geocoded, boxes, parsed_lines
-from geotally.session import fresh_path
+from geotally.session import cut_lineage, fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +48,8 @@ def train_country_model(training: DataFrame, smoothing: float = SMOOTHING) -> Pi
     return Pipeline(stages=[indexer, hashing, bayes]).fit(training)
 
 
-def predict_countries(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    """``line_id``, ``country_pred`` and ``confidence`` (the top class probability) per line."""
+def predict_countries(model: PipelineModel, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id``, ``country_pred``, ``confidence`` (the top class probability) and the ``keep`` columns per line."""
     labels = model.stages[0].labels
     # Unlabelled lines skip the label indexer: only hashing and the classifier score them.
     scored = PipelineModel(model.stages[1:]).transform(lines)
@@ -58,16 +58,15 @@ def predict_countries(model: PipelineModel, lines: DataFrame) -> DataFrame:
         "line_id",
         "country_pred",
         F.array_max(vector_to_array("probability")).alias("confidence"),
+        *keep,
     )
 
 
 def holdout_report(model: PipelineModel, holdout: DataFrame, training: DataFrame) -> dict:
     """Holdout accuracy, and the accuracy of always answering the most frequent training country."""
-    predicted = predict_countries(model, holdout.select("line_id", "words")).join(
-        holdout.select("line_id", F.col("country").alias("truth")), "line_id"
-    )
+    predicted = predict_countries(model, holdout, keep=("country",))
     accuracy = predicted.agg(
-        F.avg((F.col("country_pred") == F.col("truth")).cast("double")).alias("accuracy"),
+        F.avg((F.col("country_pred") == F.col("country")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("holdout_lines"),
     ).first()
     per_country = (
@@ -96,7 +95,8 @@ def country_from_tags_model(
     spark: SparkSession, tables_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Train on geocoded tagged lines, report holdout accuracy, save the model, predict the rest."""
-    examples = tag_examples(parsed_lines(spark, tables_dir), boxes(spark, tables_dir))
+    # Saved once: fitting, evaluation and prediction all read the examples.
+    examples = cut_lineage(tag_examples(parsed_lines(spark, tables_dir), boxes(spark, tables_dir)))
     labelled = examples.where(F.col("country").isNotNull())
     held = (F.col("line_id") % HOLDOUT_MODULUS) == 0
     training, holdout = labelled.where(~held), labelled.where(held)

@@ -301,22 +301,24 @@ def owner_top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataF
 def tag_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (country, tag, month taken): occurrences, those of the calendar month before, and the change.
 
-    The previous month is found with an equi-join on the month shifted by
-    one, so no window has to hold all months of a tag in one task.  Lines
+    Every monthly count goes to its own month and, as the previous count, to
+    the next; summing both per month needs no join and no window.  Lines
     without a usable date taken are left out.
     """
     pairs = lenient_pairs(spark, tables_dir, keep=["taken_raw"])
     dated = pairs.withColumn("month", taken_month(F.col("taken_raw"))).where(F.col("month").isNotNull())
     monthly = count_by(dated, ["country", "tag", "month"])
-    shifted = monthly.select(
-        "country",
-        "tag",
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM").alias("month"),
-        F.col("n").alias("prev_n"),
+    next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM")
+    none = F.lit(0).cast("bigint")
+    own = F.struct(F.col("month").alias("month"), F.col("n").alias("n"), none.alias("prev_n"))
+    following = F.struct(next_month.alias("month"), none.alias("n"), F.col("n").alias("prev_n"))
+    return (
+        monthly.select("country", "tag", F.inline(F.array(own, following)))
+        .groupBy("country", "tag", "month")
+        .agg(F.sum("n").alias("n"), F.sum("prev_n").alias("prev_n"))
+        .where(F.col("n") > 0)
+        .select("*", (F.col("n") - F.col("prev_n")).alias("change"))
     )
-    joined = monthly.join(shifted, ["country", "tag", "month"], "left")
-    prev = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
-    return joined.select("country", "tag", "month", "n", prev.alias("prev_n"), (F.col("n") - prev).alias("change"))
 
 
 def owner_country_top_tags(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:

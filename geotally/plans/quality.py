@@ -57,7 +57,8 @@ def duplicate_photo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines.groupBy("photo_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("value").alias("distinct_values"),
+            # Texts are told apart by their SHA-256, so that no text is shuffled.
+            F.countDistinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"),
             F.min("arrived_at").alias("first_arrived"),
             F.max("arrived_at").alias("last_arrived"),
         )
@@ -91,8 +92,9 @@ def photo_dedup(spark: SparkSession, tables_dir: str, output_path: str | None =
 
 def top_tags_dedup(spark: SparkSession, tables_dir: str, k: object = 8) -> DataFrame:
     """Top K tags per country counting each photo id once, from its latest line."""
-    latest = latest_line_per_photo(_with_photo_id(spark, tables_dir))
-    pairs = tag_pairs(parse_photo_lines(latest.drop("photo_id")), boxes(spark, tables_dir), "lenient")
+    order_and_tags = F.struct("arrived_at", "line_id", "tags", "lon", "lat")
+    latest = _with_photo_id(spark, tables_dir).groupBy("photo_id").agg(F.max(order_and_tags).alias("latest"))
+    pairs = tag_pairs(latest.select("latest.*"), boxes(spark, tables_dir), "lenient")
     counts = count_by(pairs, ["country", "tag"])
     order = [F.col("n").desc(), F.col("tag").asc()]
     return top_k_per_group(counts, ["country"], order, k, salt_cols=["tag"]).select("country", "tag", "n", "rank")

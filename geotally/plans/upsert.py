@@ -1,28 +1,15 @@
 """A running (country, tag) totals table fed by delivered count batches.
 
-The table lives in one folder:
-
-* ``totals/version-N-<id>/`` — Parquet; each applied step writes a whole
-  new version (copy-on-write merge of the previous version and the new
-  contributions) into a new, uniquely named folder;
-* ``applied/`` — a Parquet log of ``(batch_id, delivered_at, version,
-  folder)`` appended after the version is written; that one append commits
-  the step, and its marker row names the version's folder.  The committed
-  version is the greatest ``version`` in the log.  A step that stopped
-  before its append left a folder nobody reads; the retry writes a new one.
-  Nothing is ever deleted or overwritten.
-
-A batch counts once: only the rows of its earliest delivery apply, and a
-batch id already in the log is never applied again, so re-running a job
-after a stop does not double count.  Merging is a sum of ``n`` and a max of
-``last_batch_id`` and ``updated_at``, so applying batches all at once or one
-by one gives the same state.
+The table holds the sums of each delivery, one row per ``(batch_id,
+delivered_at, country, tag)`` and step.  Applying batches only appends such
+rows; readers add them up.  A batch counts once, by its earliest delivery,
+whatever the order in which deliveries arrive: which one counts is decided on
+reading.  A step that is repeated after a failure appends the rows it had
+appended before, and readers count equal rows of one step once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,38 +18,23 @@ from geotally.session import fresh_path
 from geotally.sources import tables
 from geotally.sources.versioned import read_parquet_or_none
 
-TOTALS_SCHEMA = "country STRING, tag STRING, n BIGINT, last_batch_id BIGINT, updated_at TIMESTAMP"
-APPLIED_SCHEMA = "batch_id BIGINT, delivered_at TIMESTAMP, version BIGINT, folder STRING"
-
-
-def applied_log(spark: SparkSession, table_path: str) -> DataFrame:
-    log = read_parquet_or_none(spark, f"{table_path}/applied", APPLIED_SCHEMA)
-    return log if log is not None else spark.createDataFrame([], APPLIED_SCHEMA)
-
+SUMS_SCHEMA = "batch_id BIGINT, delivered_at TIMESTAMP, country STRING, tag STRING, n BIGINT, step BIGINT"
+# Step of batches applied outside a stream.
+NO_STEP = -1
 
-def committed_version(spark: SparkSession, table_path: str) -> int:
-    """The newest fully applied version (0 for an empty table)."""
-    value = applied_log(spark, table_path).agg(F.max("version")).first()[0]
-    return int(value) if value is not None else 0
 
-
-def read_totals(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
-    """The totals of a version (the committed one by default)."""
-    version = committed_version(spark, table_path) if version is None else version
-    marker = (
-        applied_log(spark, table_path)
-        .where((F.col("version") == version) & F.col("folder").isNotNull())
-        .select("folder")
-        .first()
-    )
-    if not version or marker is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_path}/totals/{marker['folder']}")
+def read_sums(spark: SparkSession, table_path: str) -> DataFrame:
+    """The sums of every delivery applied so far, each once."""
+    sums = read_parquet_or_none(spark, table_path, SUMS_SCHEMA)
+    return sums.distinct() if sums is not None else spark.createDataFrame([], SUMS_SCHEMA)
 
 
-def _contributions(rows: DataFrame) -> DataFrame:
+def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(country, tag, n, last_batch_id, updated_at)`` over the earliest delivery of every batch."""
+    sums = read_sums(spark, table_path)
+    counted = rows_of_deliveries(sums, chosen_deliveries(sums, "earliest"))
     return (
-        rows.where(F.col("country").isNotNull())
+        counted.where(F.col("country").isNotNull())
         .groupBy("country", "tag")
         .agg(
             F.sum("n").cast("bigint").alias("n"),
@@ -72,56 +44,21 @@ def _contributions(rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(
-    spark: SparkSession,
-    batches: DataFrame,
-    table_path: str,
-    version: int | None = None,
-    continue_deliveries: bool = False,
-) -> int:
-    """Merge the not yet applied batches of ``batches`` into the table; return the new version.
-
-    ``version`` names the step (a streaming micro-batch passes its epoch so
-    that a replayed epoch is recognised and skipped); by default it is one
-    past the committed version.  With ``continue_deliveries`` a batch whose
-    earliest delivery was already logged may bring more rows of that same
-    delivery (a delivery split across micro-batches); later deliveries are
-    still ignored.
+def append_sums(batches: DataFrame, table_path: str, step: int = NO_STEP) -> None:
+    """Add the sums of the rows of ``batches`` to the table.
+
+    A delivery may be split over several steps, whose sums then add up.
+    Rows without a country count for no total, but they tell which delivery
+    of their batch was the earliest.
     """
-    base = committed_version(spark, table_path)
-    target = base + 1 if version is None else version
-    if target <= base:
-        return base
-    log = applied_log(spark, table_path)
-    batches = batches.select("batch_id", "site", "delivered_at", "country", "tag", "n")
-    incoming = batches.select("batch_id", "delivered_at").distinct()
-    known = log.select("batch_id", "delivered_at")
-    if continue_deliveries:
-        earliest = chosen_deliveries(incoming.unionByName(known), "earliest")
-        fresh = earliest.join(known, ["batch_id", "delivered_at"], "left_anti")
-        rows = rows_of_deliveries(batches, earliest)
-    else:
-        earliest = chosen_deliveries(incoming, "earliest").join(log.select("batch_id"), "batch_id", "left_anti")
-        fresh = earliest
-        rows = rows_of_deliveries(batches, earliest)
-    merged = (
-        read_totals(spark, table_path, base)
-        .unionByName(_contributions(rows))
-        .groupBy("country", "tag")
-        .agg(
-            F.sum("n").cast("bigint").alias("n"),
-            F.max("last_batch_id").alias("last_batch_id"),
-            F.max("updated_at").alias("updated_at"),
-        )
-    )
-    folder = f"version-{target:06d}-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{table_path}/totals/{folder}")
-    entries = fresh.withColumn("version", F.lit(target).cast("bigint")).withColumn(
-        "folder", F.lit(None).cast("string")
-    )
-    marker = spark.createDataFrame([(None, None, target, folder)], APPLIED_SCHEMA)
-    entries.unionByName(marker).write.mode("append").parquet(f"{table_path}/applied")
-    return target
+    sums = batches.groupBy("batch_id", "delivered_at", "country", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    sums.withColumn("step", F.lit(step).cast("bigint")).write.mode("append").parquet(table_path)
+
+
+def apply_batches(spark: SparkSession, batches: DataFrame, table_path: str) -> None:
+    """Add the deliveries of ``batches`` that the table does not hold yet; each must be complete."""
+    known = read_sums(spark, table_path).select("batch_id", "delivered_at").distinct()
+    append_sums(batches.join(known, ["batch_id", "delivered_at"], "left_anti"), table_path)
 
 
 def count_batches_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

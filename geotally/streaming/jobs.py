@@ -1,8 +1,9 @@
 """Structured Streaming versions of the counting jobs.
 
 Inputs are folders that keep receiving Parquet files (the photo feed, the
-corpus, delivered count batches), read with a fixed schema and, by default,
-one file per micro-batch in arrival (modification time) order.  Every query
+corpus, delivered count batches), read with a fixed schema in arrival
+(modification time) order.  A micro-batch takes all files that have arrived,
+or at most ``files_per_trigger``.  Every query
 keeps its progress and state in a checkpoint folder, so a stopped query
 restarts where it left off and counts each line exactly once:
 
@@ -18,8 +19,8 @@ restarts where it left off and counts each line exactly once:
 * row streams (typed photos, quarantine, deduplicated photos, closed
   windows) append to Parquet file sinks, whose commit log makes them
   exactly-once;
-* delivered count batches are merged into the versioned totals table of
-  :mod:`geotally.plans.upsert`, keyed by micro-batch id.
+* delivered count batches add their sums to the totals table of
+  :mod:`geotally.plans.upsert`, tagged with the micro-batch id.
 
 Each ``start_*`` function returns the started :class:`StreamingQuery`.
 """
@@ -37,11 +38,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geotally.functions import parse_decimal_integer
+from geotally.functions.time import epoch_timestamp
 from geotally.operators import count_by, parse_photo_lines, top_k_per_group, tokenize
 from geotally.operators.ranking import by_count_then
 from geotally.plans.jobs import quarantined_short_lines, typed_photos
 from geotally.plans.pairs import tag_pairs
-from geotally.plans.upsert import apply_batches
+from geotally.plans.upsert import append_sums
 from geotally.sources import latest_folder, latest_run, tables, write_run
 
 # Ship this module's state functions by value, so executors run them
@@ -56,15 +58,15 @@ def _stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def photo_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def photo_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, tables.PHOTO_LINES_SCHEMA, files_per_trigger)
 
 
-def corpus_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def corpus_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, tables.CORPUS_LINES_SCHEMA, files_per_trigger)
 
 
-def count_batch_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def count_batch_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, tables.COUNT_BATCHES_SCHEMA, files_per_trigger)
 
 
@@ -111,15 +113,22 @@ def _running(
 
 
 def start_word_count(
-    spark: SparkSession, source_path: str, checkpoint_path: str, result_path: str, available_now: bool = True
+    spark: SparkSession,
+    source_path: str,
+    checkpoint_path: str,
+    result_path: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running word counts of the corpus lines arriving in ``source_path``."""
-    counts = count_by(tokenize(corpus_line_stream(spark, source_path).select("value")), ["word"])
+    counts = count_by(tokenize(corpus_line_stream(spark, source_path, files_per_trigger).select("value")), ["word"])
     return _running(counts, checkpoint_path, result_path, available_now=available_now)
 
 
-def _lenient_stream_pairs(spark: SparkSession, source_path: str, boxes: DataFrame, keep=()) -> DataFrame:
-    lines = parse_photo_lines(photo_line_stream(spark, source_path))
+def _lenient_stream_pairs(
+    spark: SparkSession, source_path: str, boxes: DataFrame, files_per_trigger: int | None, keep=()
+) -> DataFrame:
+    lines = parse_photo_lines(photo_line_stream(spark, source_path, files_per_trigger))
     return tag_pairs(lines, boxes, "lenient", keep=keep)
 
 
@@ -130,9 +139,10 @@ def start_country_tag_counts(
     checkpoint_path: str,
     result_path: str,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running lenient (country, tag) counts over the photo feed; unreadable lines are skipped."""
-    counts = count_by(_lenient_stream_pairs(spark, source_path, boxes), ["country", "tag"])
+    counts = count_by(_lenient_stream_pairs(spark, source_path, boxes, files_per_trigger), ["country", "tag"])
     return _running(counts, checkpoint_path, result_path, available_now=available_now)
 
 
@@ -155,6 +165,7 @@ def start_top_tags(
     result_path: str,
     k: int = 8,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Continuously updated top K tags per country over the photo feed.
 
@@ -163,7 +174,7 @@ def start_top_tags(
     change cannot enter it: ranking the previous top K together with the
     changed counts gives the exact new top K, without reading all counts.
     """
-    counts = count_by(_lenient_stream_pairs(spark, source_path, boxes), ["country", "tag"])
+    counts = count_by(_lenient_stream_pairs(spark, source_path, boxes, files_per_trigger), ["country", "tag"])
 
     def merge(changed: DataFrame, epoch_id: int) -> None:
         session = changed.sparkSession
@@ -190,9 +201,10 @@ def start_hourly_tag_counts(
     checkpoint_path: str,
     result_path: str,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Tag occurrences per country in one-hour arrival windows; late lines still count."""
-    pairs = _lenient_stream_pairs(spark, source_path, boxes, keep=["arrived_at"])
+    pairs = _lenient_stream_pairs(spark, source_path, boxes, files_per_trigger, keep=["arrived_at"])
     counts = pairs.groupBy(F.window("arrived_at", "1 hour"), "country", "tag").agg(F.count(F.lit(1)).alias("n"))
 
     def flatten(batch: DataFrame) -> DataFrame:
@@ -208,9 +220,10 @@ def start_tag_first_seen(
     checkpoint_path: str,
     result_path: str,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """When each tag first appeared in each country, with the line and the running count."""
-    pairs = _lenient_stream_pairs(spark, source_path, boxes, keep=["arrived_at"])
+    pairs = _lenient_stream_pairs(spark, source_path, boxes, files_per_trigger, keep=["arrived_at"])
     first = pairs.groupBy("country", "tag").agg(
         F.min(F.struct("arrived_at", "line_id")).alias("first"), F.count(F.lit(1)).alias("n")
     )
@@ -235,18 +248,20 @@ def start_upload_windows(
     result_path: str,
     lateness: str = "6 hours",
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Hourly tag counts by upload time, emitted once a window closes; later lines are dropped.
 
-    The watermark trails the greatest upload time seen by ``lateness``; a
+    The watermark trails the greatest event time seen by ``lateness``; a
     window is final and appended to the Parquet sink when the watermark
-    passes its end.
+    passes its end.  A line's event time is its upload time or, if earlier,
+    its arrival, which also stands in for a number that no timestamp can hold:
+    an upload time in the future cannot close windows that other
+    lines still belong to.
     """
-    pairs = _lenient_stream_pairs(spark, source_path, boxes, keep=["uploaded_raw"])
+    pairs = _lenient_stream_pairs(spark, source_path, boxes, files_per_trigger, keep=["uploaded_raw", "arrived_at"])
     uploaded = parse_decimal_integer(F.col("uploaded_raw"))
-    timed = pairs.withColumn(
-        "uploaded_at", F.when(F.abs(uploaded) <= F.lit(9_000_000_000_000), F.timestamp_seconds(uploaded))
-    ).where(F.col("uploaded_at").isNotNull())
+    timed = pairs.where(uploaded.isNotNull()).withColumn("uploaded_at", F.least(epoch_timestamp(uploaded), "arrived_at"))
     counts = (
         timed.withWatermark("uploaded_at", lateness)
         .groupBy(F.window("uploaded_at", "1 hour"), "country", "tag")
@@ -270,9 +285,10 @@ def start_photo_ingest(
     typed_path: str,
     quarantine_path: str,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Append typed photos and quarantined short lines to two Parquet tables, exactly once."""
-    lines = photo_line_stream(spark, source_path)
+    lines = photo_line_stream(spark, source_path, files_per_trigger)
     started = []
     for name, rows, path in (
         ("typed", typed_photos(lines, boxes), typed_path),
@@ -311,14 +327,19 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def start_dedup_photos(
-    spark: SparkSession, source_path: str, checkpoint_path: str, result_path: str, available_now: bool = True
+    spark: SparkSession,
+    source_path: str,
+    checkpoint_path: str,
+    result_path: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Pass on each photo id's first line and drop later repeats, however late they come.
 
     The set of seen ids is kept in checkpointed state (no lateness bound, so
     it grows with the number of distinct photos).
     """
-    lines = parse_photo_lines(photo_line_stream(spark, source_path)).where(
+    lines = parse_photo_lines(photo_line_stream(spark, source_path, files_per_trigger)).where(
         F.col("photo_id").isNotNull() & (F.col("photo_id") != "")
     )
     firsts = lines.select("photo_id", "line_id", "arrived_at", "value").groupBy("photo_id").applyInPandasWithState(
@@ -334,18 +355,23 @@ def start_dedup_photos(
 
 
 def start_batch_upsert(
-    spark: SparkSession, source_path: str, checkpoint_path: str, table_path: str, available_now: bool = True
+    spark: SparkSession,
+    source_path: str,
+    checkpoint_path: str,
+    table_path: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge delivered count batches into the totals table as they arrive, once per batch.
 
-    Each micro-batch becomes the table version ``epoch + 1``, so a micro-batch
-    replayed after a restart finds its version committed and changes nothing.
+    Each micro-batch appends the sums of its own rows, tagged with its id, so a
+    micro-batch replayed after a restart adds nothing new.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        apply_batches(batch.sparkSession, batch, table_path, version=epoch_id + 1, continue_deliveries=True)
+        append_sums(batch, table_path, step=epoch_id)
 
     writer = (
-        count_batch_stream(spark, source_path).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
+        count_batch_stream(spark, source_path, files_per_trigger).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     )
     return _start(writer, available_now, "1 minute")

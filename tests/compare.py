@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 import decimal
 import math
@@ -52,3 +53,8 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> int:
     extra = got - want
     assert not missing and not extra, f"missing {list(missing)[:5]} extra {list(extra)[:5]}"
     return sum(want.values())
+
+
+def table_folder(name: str) -> str:
+    """The folder of one set of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -12,9 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from compare import table_folder
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +41,9 @@ def scratch_dir() -> str:
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return data_dir("sf0.01")
+    return table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return data_dir("odd")
+    return table_folder("odd")

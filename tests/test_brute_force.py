@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from compare import table_folder
 from geotally.plans import photos
 from geotally.plans.pairs import guarded_pairs, lenient_pairs
 
@@ -37,9 +38,7 @@ def decode_by_hand(tag: str) -> str:
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_decoded_tag_counts_by_hand(spark, tables):
-    from conftest import data_dir
-
-    folder = data_dir(tables)
+    folder = table_folder(tables)
     expected = Counter()
     for row in lenient_pairs(spark, folder).select("country", "tag").collect():
         tag = decode_by_hand(row["tag"])
@@ -89,13 +88,13 @@ def test_watermarked_windows_are_complete_once_closed(spark, sf001, scratch_dir)
     lines = tables.photo_lines(spark, sf001)
     lines.coalesce(1).write.parquet(source)
     streams.start_upload_windows(spark, source, tables.country_boxes(spark, sf001), cp, out).awaitTermination()
-    pairs = lenient_pairs(spark, sf001, keep=["uploaded_raw"]).collect()
+    pairs = lenient_pairs(spark, sf001, keep=["uploaded_raw", "arrived_at"]).collect()
     exact = Counter()
     latest = None
     for r in pairs:
         raw = r["uploaded_raw"]
         if raw is not None and re.fullmatch(r"[+-]?[0-9]+", raw):
-            seconds = int(raw)
+            seconds = min(int(raw), int(r["arrived_at"].replace(tzinfo=dt.timezone.utc).timestamp()))
             latest = seconds if latest is None else max(latest, seconds)
             start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds // 3600 * 3600)
             exact[(start, r["country"], r["tag"])] += 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import uuid
@@ -118,9 +119,11 @@ def test_two_stage_equals_one_stage_and_stage_serves_any_k(spark, photo_text, sf
 
 
 def test_ingest_rerun_replaces_output(spark, sf001, scratch_dir):
-    out, quarantine = fresh(scratch_dir, "typed"), fresh(scratch_dir, "q")
-    first = jobs.photo_feed_ingest_job(spark, sf001, out, quarantine).count()
-    second = jobs.photo_feed_ingest_job(spark, sf001, out, quarantine).count()
+    out, quarantine, feed = (fresh(scratch_dir, name) for name in ("typed", "q", "feed"))
+    tables.photo_lines(spark, sf001).write.json(feed, timestampFormat=jobs.FEED_TIME_FORMAT)
+    boxes = tables.table_path(sf001, "country_boxes")
+    first = jobs.photo_feed_ingest_job(spark, feed, boxes, out, quarantine).count()
+    second = jobs.photo_feed_ingest_job(spark, feed, boxes, out, quarantine).count()
     total = tables.photo_lines(spark, sf001).count()
     assert first == second
     assert first + read_latest_run(spark, quarantine).count() == total
@@ -145,17 +148,24 @@ def test_upsert_one_by_one_equals_all_at_once(spark, sf001, scratch_dir):
     assert stepwise == whole
 
 
-def test_unfinished_step_is_redone(spark, sf001, scratch_dir):
-    table = fresh(scratch_dir, "crash")
+def test_repeated_step_counts_once(spark, sf001, scratch_dir):
+    table = fresh(scratch_dir, "repeated")
     batches = tables.count_batches(spark, sf001)
-    # A made-up step that wrote its version folder but stopped before committing it.
-    orphan = spark.createDataFrame([("XX", "t", 99, 1, None)], upsert.TOTALS_SCHEMA)
-    orphan.write.parquet(f"{table}/totals/version-000001-unfinished")
-    upsert.apply_batches(spark, batches, table)
+    upsert.append_sums(batches, table, step=4)
+    upsert.append_sums(batches, table, step=4)
     got = sorted(upsert.read_totals(spark, table).collect())
     assert got == sorted(upsert.count_batches_upsert(spark, sf001, fresh(scratch_dir, "ok")).collect())
 
 
+def test_late_earlier_delivery_replaces_the_newer_one(spark, scratch_dir):
+    table = fresh(scratch_dir, "newest-first")
+    schema = "batch_id BIGINT, delivered_at TIMESTAMP, country STRING, tag STRING, n BIGINT"
+    for step, day in enumerate((2, 1)):
+        rows = [(7, dt.datetime(2024, 5, day), "FR", "paris", 5)]
+        upsert.append_sums(spark.createDataFrame(rows, schema), table, step=step)
+    assert [r["n"] for r in upsert.read_totals(spark, table).collect()] == [5]
+
+
 def test_ranking_job_refuses_existing_output_before_reading(spark, sf001, scratch_dir):
     out = fresh(scratch_dir, "taken")
     spark.createDataFrame([("x",)], "value string").write.text(out)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, table_folder
 from geotally.plans import (
     batches,
     batches_sql,
@@ -19,6 +21,14 @@ from geotally.plans import (
     upsert,
 )
 from geotally.plans.cooccurrence import tag_pair_counts
+from geotally.sources import tables
+
+
+def photo_feed_ingest_job(spark, folder):
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    tables.photo_lines(spark, folder).write.json(feed, timestampFormat=jobs.FEED_TIME_FORMAT)
+    return jobs.photo_feed_ingest_job(spark, feed, tables.table_path(folder, "country_boxes"))
+
 
 CASES = [
     (photos.photo_tsv_parse, photos_sql.PARSED_FIELDS_SQL),
@@ -67,15 +77,13 @@ CASES = [
     (batches.country_lookup, batches_sql.DELIVERED_CODE_LOOKUP_SQL),
     (jobs.staged_counts_rank_job, batches_sql.LATEST_DELIVERY_TOP_TAGS_SQL),
     (jobs.country_tag_counts_sharded_export, photos_sql.COUNTRY_TAG_COUNTS_SQL),
-    (jobs.photo_feed_ingest_job, jobs_sql.TYPED_PHOTOS_SQL),
+    (photo_feed_ingest_job, jobs_sql.TYPED_PHOTOS_SQL),
     (upsert.count_batches_upsert, batches_sql.FIRST_DELIVERY_TOTALS_SQL),
 ]
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, tables):
-    from conftest import data_dir
-
-    folder = data_dir(tables)
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, query, sql, name):
+    folder = table_folder(name)
     assert_same_rows(query(spark, folder), folder, sql)
