@@ -193,11 +193,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts in which no language can be identified; the other rows stay as they are."""
+    """``docs`` without the texts in which no language can be identified; the other rows stay as they are.
+
+    A model without languages keeps every text that has a letter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield part.filter(pa.array(language_shares(text_bytes(part), shared.value).any(axis=1)))
+            texts = text_bytes(part)
+            if shared.value.languages:
+                known = language_shares(texts, shared.value).any(axis=1)
+            else:
+                known = [t is not None and has_letter(t) for t in texts]
+            yield part.filter(pa.array(known, type=pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

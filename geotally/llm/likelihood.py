@@ -218,7 +218,7 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
             for at in range(0, len(masked), SCORED_WINDOWS):
                 part = slice(at, at + SCORED_WINDOWS)
                 own[part] = log_probability(around[part], masked[part], shared.value)
-            total = np.bincount(owner, weights=own, minlength=len(rows["doc_id"]))
+            total = np.bincount(owner, weights=own, minlength=len(rows["doc_id"])).astype(np.float64)
             size = np.bincount(owner, minlength=len(rows["doc_id"]))
             mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
             yield pa.RecordBatch.from_arrays(
