@@ -115,4 +115,4 @@ def country_from_tags_model(
         row["baseline_accuracy"] or 0.0,
     )
     unlocated = examples.where(F.col("country").isNull()).select("line_id", "words")
-    return predict_countries(PipelineModel.load(path), unlocated)
+    return predict_countries(model, unlocated)
