@@ -11,7 +11,6 @@ from geotally.operators import (
     box_quality,
     count_by,
     line_category,
-    parse_photo_lines,
     ranked_boxes,
     reverse_geocode as reverse_geocode_op,
     top_k_per_group,
