@@ -25,7 +25,7 @@ from geotally.llm.texts import slices, text_bytes
 
 WINDOW_WORDS = 10
 # Benchmark text sent to the tasks at a time; a larger benchmark is searched in several blocks of items.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 # Letters A-Z in lower case; every other ASCII character that is no digit or letter becomes a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -37,10 +37,14 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 @dataclass
 class Suffixes:
-    """The benchmark suffixes to search: word numbers padded with 0, their prefix length and their item."""
+    """The benchmark suffixes to search: where each starts in the line of all items' words, its prefix length and its item.
+
+    A 0 follows the words of each item.
+    """
 
     vocabulary: dict[bytes, int]
-    words: np.ndarray
+    line: np.ndarray
+    start: np.ndarray
     width: np.ndarray
     item: np.ndarray
     ids: list[str | None]
@@ -50,20 +54,21 @@ class Suffixes:
 def benchmark_suffixes(items: list[tuple[str | None, bytes | None]], window: int) -> Suffixes:
     """Every suffix that starts a window; an item shorter than a window is searched whole."""
     vocabulary: dict[bytes, int] = {}
-    rows, width, item, ids = [], [], [], []
+    line, start, width, item, ids = [], [], [], [], []
+    longest = 0
     for item_id, text in items:
         numbers = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
         size = min(window, len(numbers))
-        for at in range(len(numbers) - size + 1 if numbers else 0):
-            rows.append(numbers[at:])
-            width.append(size)
-            item.append(len(ids))
+        count = len(numbers) - size + 1 if numbers else 0
+        start += range(len(line), len(line) + count)
+        width += [size] * count
+        item += [len(ids)] * count
+        line += [*numbers, 0]
+        longest = max(longest, len(numbers))
         ids.append(item_id)
-    longest = max(map(len, rows), default=0)
-    table = np.zeros((len(rows), longest + 1), dtype=np.int64)
-    for row, numbers in zip(table, rows, strict=True):
-        row[: len(numbers)] = numbers
-    return Suffixes(vocabulary, table, np.array(width, dtype=np.int64), np.array(item, dtype=np.int64), ids, longest)
+    # A prefix is read at the full window, also at the end of the line.
+    line += [0] * window
+    return Suffixes(vocabulary, *(np.array(x, dtype=np.int64) for x in (line, start, width, item)), ids, longest)
 
 
 def suffix_array(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -107,15 +112,15 @@ def suffix_array(numbers: np.ndarray, depth: int) -> np.ndarray:
 def prefix_range(array: np.ndarray, numbers: np.ndarray, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     """For each benchmark suffix, the run of ``array`` whose suffixes share its first ``width`` words."""
     edges = []
-    queries = wanted.words
     width = int(wanted.width.max(initial=0))
+    queries = wanted.line[wanted.start[:, None] + np.arange(width)]
     used = np.arange(width)[None, :] < wanted.width[:, None]
     for right in (False, True):
         low, high = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), len(array), dtype=np.int64)
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
             there = numbers[array[middle][:, None] + np.arange(width)]
-            differs = (there != queries[open_, :width]) & used[open_]
+            differs = (there != queries[open_]) & used[open_]
             first = differs.argmax(axis=1)
             row = np.arange(len(open_))
             less = there[row, first] < queries[open_, first]
@@ -155,7 +160,7 @@ def search(texts: list[bytes | None], wanted: Suffixes) -> Matches:
     growing = np.arange(len(query))
     while growing.size:
         following = numbers[place[growing] + length[growing]]
-        growing = growing[(following != 0) & (following == wanted.words[query[growing], length[growing]])]
+        growing = growing[(following != 0) & (following == wanted.line[wanted.start[query[growing]] + length[growing]])]
         length[growing] += 1
     first = np.cumsum([0, *(n + 1 for n in sizes)])
     text = np.searchsorted(first, place, side="right") - 1
@@ -176,10 +181,8 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[Suffixes]:
     yield benchmark_suffixes(items, window)
 
 
-MATCHES = (
-    "doc_id BIGINT, n_words BIGINT, items ARRAY<STRING>, "
-    "matches ARRAY<STRUCT<start_word: BIGINT, n_words: BIGINT, item_id: STRING>>"
-)
+MATCHES = "ARRAY<STRUCT<start_word: BIGINT, n_words: BIGINT, item_id: STRING>>"
+MATCH_TYPE = pa.list_(pa.struct([("start_word", pa.int64()), ("n_words", pa.int64()), ("item_id", pa.string())]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -191,19 +194,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     letters, digits and non-ASCII characters, with A-Z in lower case.  Null
     texts have no words.  A benchmark item without words matches nothing; one
     without an id is matched but not listed in ``items``.  Every row of
-    ``docs`` gives one row per block of benchmark items, normally one.
+    ``docs`` gives one row.
     """
     context = docs.sparkSession.sparkContext
-    result = None
-    for block in benchmark_blocks(benchmark, window):
-        shared = context.broadcast(block)
-
-        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, window)]
+    found = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "text",
+        F.lit(0).cast("long").alias("n_words"),
+        F.array().cast(MATCHES).alias("matches"),
+    )
+    for shared in blocks:
+
+        def run(batches: Iterable[pa.RecordBatch], shared=shared, last=shared is blocks[-1]) -> Iterator[pa.RecordBatch]:
             wanted = shared.value
             for part in slices(batches):
                 m = search(text_bytes(part), wanted)
                 order = np.lexsort((m.item, -m.length, m.start, m.text))
-                matches: list[list] = [[] for _ in range(part.num_rows)]
+                matches = part.column("matches").to_pylist()
                 reached: dict[tuple[int, int], int] = {}
                 for text, start, length, item in zip(
                     *(x[order].tolist() for x in (m.text, m.start, m.length, m.item)), strict=True
@@ -212,29 +220,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                     if start + length > reached.get((text, item), 0):
                         reached[text, item] = start + length
                         matches[text].append({"start_word": start, "n_words": length, "item_id": wanted.ids[item]})
-                items = [sorted({x["item_id"] for x in found} - {None}) for found in matches]
-                schema = pa.schema(
-                    [
-                        ("doc_id", pa.int64()),
-                        ("n_words", pa.int64()),
-                        ("items", pa.list_(pa.string())),
-                        (
-                            "matches",
-                            pa.list_(
-                                pa.struct([("start_word", pa.int64()), ("n_words", pa.int64()), ("item_id", pa.string())])
-                            ),
-                        ),
-                    ]
-                )
-                columns = [part.column("doc_id").cast(pa.int64()), m.sizes, items, matches]
+                texts = part.column("text")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, schema)],
-                    schema=schema,
+                    [
+                        part.column("doc_id"),
+                        # Only a further block of items needs the text again.
+                        pa.nulls(len(texts), texts.type) if last else texts,
+                        pa.array(m.sizes),
+                        pa.array(matches, MATCH_TYPE),
+                    ],
+                    names=["doc_id", "text", "n_words", "matches"],
                 )
 
-        found = docs.select("doc_id", "text").mapInArrow(run, MATCHES)
-        result = found if result is None else result.unionByName(found)
-    return result
+        found = found.mapInArrow(run, f"doc_id BIGINT, text STRING, n_words BIGINT, matches {MATCHES}")
+    items = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"]))))
+    return found.select("doc_id", "n_words", items.alias("items"), "matches")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
