@@ -59,19 +59,21 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fp)`` for every row; ``fp`` is the fingerprint as a signed 64-bit integer.
+    """``(doc_id, text_hash, fp)`` for every row; ``fp`` is the fingerprint as a signed 64-bit integer.
 
-    Null and blank texts have fingerprint 0.  Other columns are ignored.
+    ``text_hash`` tells texts of one ``doc_id`` apart.  Null and blank texts have fingerprint 0.  Other columns are ignored.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             fps = np.array([fingerprint(t, shingle_words) for t in text_bytes(part)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array(fps.view(np.int64))], names=["doc_id", "fp"]
+                [part.column("doc_id").cast(pa.int64()), part.column("text_hash"), pa.array(fps.view(np.int64))],
+                names=["doc_id", "text_hash", "fp"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id BIGINT, fp BIGINT")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(run, "doc_id BIGINT, text_hash BIGINT, fp BIGINT")
 
 
 def golay_remainder(values: np.ndarray) -> np.ndarray:
@@ -209,7 +211,7 @@ def link_at_anchors(max_bits: int):
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``(doc_id, fp, component_id)`` for every row of ``docs``.
+    """``(doc_id, text_hash, fp, component_id)`` for every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``max_bits`` (0 to 4) bits are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links.
@@ -232,11 +234,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     known = linked.join(least, "component").select("fp", "component_id")
     per_class = classes.join(known, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return marks.join(per_class, "fp").select("doc_id", "fp", "component_id")
+    return marks.join(per_class, "fp").select("doc_id", "text_hash", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group.
+
+    Of rows that repeat both the id and the text, one stays.  Rows without an id all stay.
+    """
+    groups = saved(near_duplicate_groups(docs, shingle_words, max_bits), "document-groups")
+
+    def rows_of(found: DataFrame, how: str) -> DataFrame:
+        same = (docs["doc_id"] == found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+        return docs.join(found, same, how)
+
+    dropped = groups.where("doc_id != component_id").select("doc_id", "text_hash")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
+    kept = rows_of(dropped.unionByName(repeated), "left_anti")
+    # Repeated rows are rare, and without any the texts are read only once.
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
