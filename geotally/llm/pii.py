@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.spans import SPANS, Span, as_arrow, in_order, masked, overlaps
+from geotally.llm.spans import SPANS, Span, as_arrow, covered, in_order, masked
 from geotally.llm.texts import slices, with_column
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,6 +43,8 @@ NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Mentions that match no pattern but may be personal: long numbers with separators.
 LOOSE_NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])")
+# Words that may name the owner of an address, dots inside included.
+NAME = re.compile(r"(?<![\w.%+-])[\w%+-]++(?:\.[\w%+-]++)*+(?!@)")
 EVIDENCE = re.compile(r"[0-9@]")
 # Names shorter than this are too common to recognise an address by.
 LEAST_NAME = 6
@@ -108,15 +110,14 @@ def mentions(text: str, base: list[Span]) -> list[Mention]:
         Mention(a, b, LABELS.index(kind), text[a:b].split("@")[0].lower() if kind == "email" else only_digits(text[a:b])[-9:])
         for kind, a, b, _ in base
     ]
-    taken = base
+    taken = covered(text, base)
     for m in LOOSE_NUMBER.finditer(text):
-        if not overlaps(*m.span(), taken):
+        if taken.find(1, *m.span()) < 0:
             found.append(Mention(*m.span(), 0, only_digits(m[0])[-9:]))
     names = {x.key for x in found if LABELS[x.label] == "email" and len(x.key) >= LEAST_NAME}
     if names:
-        pattern = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
-        for m in re.finditer(rf"(?<![\w.])(?:{pattern})(?![\w@])", text, re.IGNORECASE):
-            if not overlaps(*m.span(), taken):
+        for m in NAME.finditer(text):
+            if m[0].lower() in names and taken.find(1, *m.span()) < 0:
                 found.append(Mention(*m.span(), 0, m[0].lower()))
     return sorted(found, key=lambda x: (x.start, x.end))
 

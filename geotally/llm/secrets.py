@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.spans import SPANS, Span, as_arrow, in_order, overlaps
+from geotally.llm.spans import SPANS, Span, as_arrow, covered, in_order
 from geotally.llm.texts import saved, slices
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -53,12 +53,13 @@ def pattern_spans(text: str, sensitive: bool) -> list[Span]:
 def candidates(text: str, base: list[Span]) -> list[dict]:
     """Long strings of letters and digits shortly after a sensitive word, with the text around them."""
     found: dict[int, dict] = {}
+    taken = covered(text, base)
     for word in SENSITIVE_WORD.finditer(text):
         for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + REACH)):
             # The window may end inside the string.
             a, b = CANDIDATE.match(text, m.start()).span()
             mixed = any(c.isdigit() for c in text[a:b]) and any(c.isalpha() for c in text[a:b])
-            if mixed and a not in found and not overlaps(a, b, base):
+            if mixed and a not in found and taken.find(1, a, b) < 0:
                 before, after = text[max(0, a - SURROUNDINGS) : a], text[b : b + SURROUNDINGS]
                 found[a] = {"start": a, "end": b, "value": text[a:b], "before": before, "after": after}
     return list(found.values())

@@ -22,8 +22,12 @@ def as_arrow(rows: list[list[Span]]) -> pa.Array:
     return pa.array([[dict(zip(("kind", "start", "end", "base"), s, strict=True)) for s in row] for row in rows], SPAN_TYPE)
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < s[2] and s[1] < end for s in spans)
+def covered(text: str, spans: list[Span]) -> bytearray:
+    """One byte per character of ``text``: 1 inside any span, 0 elsewhere."""
+    marks = bytearray(len(text))
+    for _, start, end, _ in spans:
+        marks[start:end] = b"\1" * (end - start)
+    return marks
 
 
 def masked(text: str, spans: list[Span]) -> str:

@@ -23,6 +23,8 @@ from geotally.llm.texts import slices, text_bytes
 WORD_START = "▁"
 # Words whose counts one task keeps between slices.
 KEPT_WORDS = 300_000
+# Longest prefix that words share; what follows it is computed for each word and not kept.
+SHARED_PREFIX = 64
 
 
 def read_pieces(model_file: str | None = None) -> dict[str, float]:
@@ -63,6 +65,7 @@ def count_tokens(words: list[str], trie: PieceTrie) -> dict[str, int]:
         shared = 0
         while before[shared : shared + 1] == marked[shared : shared + 1] != "":
             shared += 1
+        shared = min(shared, len(stack) - 1)
         del stack[shared + 1 :]
         score, tokens, open_ = stack[-1]
         for char in marked[shared:]:
@@ -88,7 +91,8 @@ def count_tokens(words: list[str], trie: PieceTrie) -> dict[str, int]:
                 if score + size * byte_score > best:
                     best, fewest = score + size * byte_score, tokens - size + 1
             score, tokens, open_ = best, fewest - 1, going
-            stack.append((score, tokens, open_))
+            if len(stack) <= SHARED_PREFIX:
+                stack.append((score, tokens, open_))
         counts[word] = -tokens
         before = marked
     return counts
