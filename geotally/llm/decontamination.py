@@ -26,6 +26,8 @@ from geotally.llm.texts import slices, text_bytes
 WINDOW_WORDS = 10
 # Benchmark text sent to the tasks at a time; a larger benchmark is searched in several blocks of items.
 BLOCK_BYTES = 4 << 20
+# Places looked at together when the matches of a shard are listed.
+PLACE_BLOCK = 1 << 20
 
 # Letters A-Z in lower case; every other ASCII character that is no digit or letter becomes a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -143,7 +145,10 @@ class Matches:
 
 
 def search(texts: list[bytes | None], wanted: Suffixes) -> Matches:
-    """All places in ``texts`` where a benchmark suffix matches its window or more, at full length."""
+    """All places in ``texts`` where a benchmark suffix matches its window or more, at full length.
+
+    A match that could start one word earlier is left out, as the match from there contains it.
+    """
     parts, sizes = [], []
     for text in texts:
         words = words_of(text)
@@ -153,9 +158,18 @@ def search(texts: list[bytes | None], wanted: Suffixes) -> Matches:
     numbers = np.concatenate([*parts, np.zeros(2 * wanted.longest + 2, dtype=np.int64)])
     array = suffix_array(numbers, wanted.longest)
     low, high = prefix_range(array, numbers, wanted)
-    count = high - low
-    query = np.repeat(np.arange(len(count)), count)
-    place = array[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(len(query))]
+    total = np.cumsum(high - low)
+    found, at = [np.empty((2, 0), dtype=np.int64)], 0
+    while at < len(total):
+        stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PLACE_BLOCK, side="right")))
+        count = (high - low)[at:stop]
+        query = np.repeat(np.arange(at, stop), count)
+        place = array[np.repeat(low[at:stop] - (np.cumsum(count) - count), count) + np.arange(len(query))]
+        before = numbers[place - 1]
+        begins = (before == 0) | (before != wanted.line[wanted.start[query] - 1])
+        found.append(np.stack((query[begins], place[begins])))
+        at = stop
+    query, place = np.concatenate(found, axis=1)
     length = wanted.width[query].copy()
     growing = np.arange(len(query))
     while growing.size:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import slices, text_bytes
+from geotally.llm.texts import drawn, slices, text_bytes
 
 UNKNOWN = "und"
 GRAM_BITS = 14
@@ -63,7 +63,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     """A model of the languages in column ``lang`` of ``labelled``; rows with a null text or language are ignored.
 
     Uses at most about ``sample_texts`` whole texts per language, chosen by a
-    hash of ``doc_id``.
+    hash of ``doc_id`` and text.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -72,7 +72,6 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0)))
     number = {lang: i for i, lang in enumerate(languages)}
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample_texts / sizes[lang]))))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((len(languages), 1 << GRAM_BITS), dtype=np.int64)
@@ -86,7 +85,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
         )
 
     rows = (
-        known.where(drawn)
+        drawn(known, share[F.col("lang")], "text")
         .select("text", "lang")
         .mapInArrow(count, "lang_no BIGINT, gram BIGINT, n BIGINT")
         .groupBy("lang_no", "gram")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import WORD_PATTERN, saved
+from geotally.llm.texts import WORD_PATTERN, one_of_repeats, saved
 
 # Weights of the sources in order of their names, repeated as often as needed.
 WEIGHTS = (3, 1, 2)
@@ -126,14 +126,26 @@ def output_slots(sources: DataFrame, block_words: int, shards: int, max_repeats:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)`` of every document, saved because several steps read it."""
-    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "text-sizes")
+    """``(row_no, doc_id, text_hash, source, size)`` of every document, saved because several steps read it.
+
+    ``row_no`` tells rows of one ``doc_id`` apart.
+    """
+    return saved(
+        docs.select(
+            F.monotonically_increasing_id().alias("row_no"),
+            "doc_id",
+            F.xxhash64("text", "source").alias("text_hash"),
+            "source",
+            word_count(F.col("text")).alias("size"),
+        ),
+        "text-sizes",
+    )
 
 
 def mix_plan(
     sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS
 ) -> DataFrame:
-    """The mix as runs of words: ``(shard, slot, source_no, doc_id, start_word, n_words)``.
+    """The mix as runs of words: ``(shard, slot, source_no, row_no, doc_id, text_hash, start_word, n_words)``.
 
     The runs of one ``(shard, source_no, slot)`` are one block.
     ``sizes`` and ``sources`` come from :func:`measured` and :func:`source_targets`.
@@ -143,7 +155,8 @@ def mix_plan(
     placed = (
         sizes.where("size > 0")
         .join(sources.select(F.col("source").alias("_source"), "source_no"), F.col("source").eqNullSafe(F.col("_source")))
-        .select("source_no", "doc_id", "size", F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(buckets)).alias("bucket"))
+        .withColumn("bucket", F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text_hash"), F.lit(buckets)))
+        .select("source_no", "row_no", "doc_id", "text_hash", "size", "bucket")
     )
     before_bucket = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_starts = (
@@ -151,7 +164,8 @@ def mix_plan(
         .agg(F.sum("size").alias("words"))
         .select("source_no", "bucket", F.coalesce(F.sum("words").over(before_bucket), F.lit(0)).alias("bucket_start"))
     )
-    in_bucket = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "text_hash", "row_no")
+    in_bucket = in_order.rowsBetween(Window.unboundedPreceding, 0)
     runs = (
         placed.withColumn("end", F.sum("size").over(in_bucket))
         .join(bucket_starts, ["source_no", "bucket"])
@@ -163,7 +177,9 @@ def mix_plan(
         .select(
             "source_no",
             "block_no",
+            "row_no",
             "doc_id",
+            "text_hash",
             (F.col("from") - F.col("start")).alias("start_word"),
             (F.col("to") - F.col("from")).alias("n_words"),
         )
@@ -171,7 +187,7 @@ def mix_plan(
     # The slots grow with the corpus although they come from a few source rows, so they must not be broadcast.
     slots = output_slots(sources, block_words, shards).hint("merge")
     return runs.join(slots, ["source_no", "block_no"]).select(
-        "shard", "slot", "source_no", "doc_id", "start_word", "n_words"
+        "shard", "slot", "source_no", "row_no", "doc_id", "text_hash", "start_word", "n_words"
     )
 
 
@@ -180,15 +196,14 @@ def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = O
 
     ``text`` holds the run's words joined by single spaces.  Null sources are
     a source of their own; null and blank texts add nothing; an empty table
-    gives an empty mix.  ``doc_id`` names a document: of rows that repeat an
-    id, each contributes its own length to the plan and runs are cut from
-    every row that is long enough.
+    gives an empty mix.  Rows that repeat an id, or have none, take part like
+    any other.
     """
     sizes = measured(docs)
     sources = saved(source_targets(sizes), "source-targets")
     wanted = (
         mix_plan(sizes, sources, block_words, shards)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("_id"), "text_hash")
         .agg(F.collect_list(F.struct("shard", "slot", "start_word", "n_words")).alias("runs"))
     )
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
@@ -202,9 +217,12 @@ def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = O
             F.array_join(F.slice("words", r["start_word"] + 1, r["n_words"]), " ").alias("text"),
         ),
     )
+    # The copies of a repeated row share one list of runs, so one copy provides them all.
+    repeated = sizes.where("size > 0").groupBy("doc_id", "text_hash").count().where("count > 1")
+    texts = one_of_repeats(docs.select("doc_id", "source", "text"), repeated, "text", "source")
+    same = texts["doc_id"].eqNullSafe(wanted["_id"]) & (F.xxhash64(texts["text"], texts["source"]) == wanted["text_hash"])
     return (
-        docs.select("doc_id", "source", "text")
-        .join(wanted, "doc_id")
+        texts.join(wanted, same)
         # A one-row generator, so that the split runs once per text and not once per run.
         .select("doc_id", "source", "runs", F.explode(F.array(words)).alias("words"))
         .select("doc_id", "source", F.explode(cut).alias("run"))

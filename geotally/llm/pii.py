@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.spans import SPANS, Span, as_arrow, covered, in_order, masked
-from geotally.llm.texts import slices, with_column
+from geotally.llm.texts import drawn, slices, with_column
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
@@ -164,9 +164,9 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_field(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, steps: int = 200) -> Field:
-    """Weights learned from the pattern matches of about ``sample_texts`` texts at most, chosen by a hash of ``doc_id``."""
+    """Weights learned from the pattern matches of about ``sample_texts`` texts at most, chosen by a hash of ``doc_id`` and text."""
     total = docs.count()
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * min(1.0, sample_texts / max(total, 1)))
+    sample = drawn(docs, min(1.0, sample_texts / max(total, 1)), "text")
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -187,7 +187,7 @@ def fit_field(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, steps: int = 20
             )
 
     schema = "label INT, traits ARRAY<INT>, near ARRAY<INT>"
-    rows = drawn.select("text").mapInArrow(collect, schema).groupBy("label", "traits", "near").count().toPandas()
+    rows = sample.select("text").mapInArrow(collect, schema).groupBy("label", "traits", "near").count().toPandas()
     size = len(LABELS)
     if rows.empty:
         return Field(np.zeros((TRAITS, size)), np.zeros((2, size, size)))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import slices, text_bytes
+from geotally.llm.texts import drawn, slices, text_bytes
 
 PASSAGE_BYTES = 512
 HIDDEN, GATES = 24, 12
@@ -162,12 +162,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     Uses about ``sample_texts`` labelled texts at most, chosen by a hash of
     ``doc_id``; passages are encoded in the tasks and gathered as float16
     features of at most 64 passages per training text, spread over the text.
-    Other labels and null labels are ignored.  Without labels of both kinds
+    Repeated labels count once; other labels and null labels are ignored.  Without labels of both kinds
     every text scores the mean label (0.5 if there is none).
     """
-    known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     total = known.count()
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * min(1.0, sample_texts / max(total, 1)))
+    sample = drawn(known, min(1.0, sample_texts / max(total, 1)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -186,7 +186,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     # The drawn ids are bounded by the sample size, so they can be sent to every task.
     rows = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(sample), "doc_id")
         .mapInArrow(encode, "doc_id BIGINT, quality INT, bag BINARY")
         .toPandas()
         .sort_values(["doc_id", "quality"])

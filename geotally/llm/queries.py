@@ -47,11 +47,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document gives to a mix of all sources at weights 3, 1 and 2."""
     sizes = mixing.measured(read(spark, tables_dir, "documents"))
     sources = saved(mixing.source_targets(sizes), "source-targets")
-    taken = mixing.mix_plan(sizes, sources).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mixing.mix_plan(sizes, sources).groupBy("row_no").agg(F.sum("n_words").alias("taken"))
     named = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (
         sizes.join(named, F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, "doc_id", "left")
+        .join(taken, "row_no", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import saved, slices, text_bytes
+from geotally.llm.texts import one_of_repeats, saved, slices, text_bytes
 from geotally.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -243,15 +243,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     Of rows that repeat both the id and the text, one stays.  Rows without an id all stay.
     """
     groups = saved(near_duplicate_groups(docs, shingle_words, max_bits), "document-groups")
-
-    def rows_of(found: DataFrame, how: str) -> DataFrame:
-        same = (docs["doc_id"] == found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-        return docs.join(found, same, how)
-
     dropped = groups.where("doc_id != component_id").select("doc_id", "text_hash")
     repeated = groups.where("doc_id = component_id").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
-    kept = rows_of(dropped.unionByName(repeated), "left_anti")
-    # Repeated rows are rare, and without any the texts are read only once.
-    if repeated.isEmpty():
-        return kept
-    return kept.unionByName(rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return one_of_repeats(docs.join(dropped, same, "left_anti"), repeated, "text")

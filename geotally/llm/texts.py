@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotally.session import fresh_path
 from geotally.sources.tables import table_path
@@ -35,6 +36,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(docs: DataFrame, share: float | Column, *content: str) -> DataFrame:
+    """About a ``share`` (0 to 1) of the rows, chosen by a hash of ``doc_id`` and the columns ``content``.
+
+    With the text among them, rows without an id or of one common id are sampled like all others.
+    """
+    return docs.where(F.pmod(F.xxhash64("doc_id", *content), F.lit(1_000_000)) < F.lit(1e6) * share)
+
+
+def one_of_repeats(docs: DataFrame, repeated: DataFrame, *content: str) -> DataFrame:
+    """``docs`` with one row for each ``(doc_id, text_hash)`` of ``repeated``; ``text_hash`` hashes the columns ``content``.
+
+    Repeated rows are rare, and without any the texts are not read.
+    """
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(repeated["doc_id"]) & (F.xxhash64(*(docs[c] for c in content)) == repeated["text_hash"])
+    single = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", *content])
+    return docs.join(repeated, same, "left_anti").unionByName(single)
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into runs of rows of at most ``max_bytes`` of text each."""
     for batch in batches:

@@ -7,8 +7,8 @@ query stops at the first block whose bound is below its k-th best score, so
 no possible result is skipped.  Vectors are ordered by their strongest
 components first, which keeps the blocks alike and the bounds tight.
 
-Queries go to the tasks in groups of bounded size; every task keeps k rows
-per query, and only these are shuffled.
+Queries go to the tasks in groups of bounded size, one group after the other;
+every task keeps k rows per query, and only these are shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.session import fresh_path
+
 BLOCK_VECTORS = 256
 # Vectors ordered and cut into blocks at a time, and queries sent to the tasks at a time.
 GROUP_VECTORS = 32_768
@@ -32,8 +34,8 @@ EXACT = float(1 << 53)
 
 
 def whole_components(ids: list[int], vectors: list[list[float] | None]) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, matrix)`` of ``floor(256 * x)``; vectors that are null or hold a null or non-finite value are left out."""
-    kept = [(i, v) for i, v in zip(ids, vectors, strict=True) if v is not None and None not in v]
+    """``(ids, matrix)`` of ``floor(256 * x)``; vectors without an id, null or with a null or non-finite value are left out."""
+    kept = [(i, v) for i, v in zip(ids, vectors, strict=True) if i is not None and v is not None and None not in v]
     width = max((len(v) for _, v in kept), default=0)
     matrix = np.zeros((len(kept), width))
     for row, (_, v) in zip(matrix, kept, strict=True):
@@ -115,7 +117,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Both tables have ``vec_id`` and ``embedding``.  The score is the inner
     product of the components as whole numbers ``floor(256 * x)``; ties go to
     the smaller ``vec_id``.  A query is not compared with rows of its own id.
-    Vectors that are null or hold null or non-finite values take no part,
+    A repeated query counts once; each different vector of one id is a query.
+    Vectors that have no id, are null or hold null or non-finite values take no part,
     shorter vectors count as zero in the missing components, and scores
     beyond a 64-bit integer are given as its limit.
     """
@@ -123,14 +126,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     def groups() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         held: list = []
-        for row in queries.select("vec_id", "embedding").toLocalIterator(prefetchPartitions=True):
+        for row in queries.select("vec_id", "embedding").distinct().toLocalIterator(prefetchPartitions=True):
             held.append(row)
             if len(held) == GROUP_QUERIES:
                 yield whole_components([r[0] for r in held], [r[1] for r in held])
                 held = []
         yield whole_components([r[0] for r in held], [r[1] for r in held])
 
-    found = None
+    result_path = fresh_path(vectors.sparkSession, "top-products")
+    order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
     for group in groups():
         shared = context.broadcast(group)
 
@@ -146,18 +150,22 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
                         search_group(b, query_ids[own], table[own], ids, matrix)
             limits = np.iinfo(np.int64)
             rows = [
-                (int(query_ids[i * QUERY_SLICE + q]), int(name), min(max(int(score), limits.min), limits.max))
+                (i * QUERY_SLICE + q, int(query_ids[i * QUERY_SLICE + q]), int(name), min(max(int(score), limits.min), limits.max))
                 for i, b in enumerate(best)
                 for q in range(len(b.id))
                 for name, score in zip(b.id[q], b.score[q], strict=True)
                 if score != -np.inf
             ]
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=pa.int64()) for c in columns], names=["query_id", "vec_id", "score"]
+                [pa.array(c, type=pa.int64()) for c in columns], names=["query_no", "query_id", "vec_id", "score"]
             )
 
-        part = vectors.select("vec_id", "embedding").mapInArrow(run, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-        found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = vectors.select("vec_id", "embedding").mapInArrow(
+            run, "query_no BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
+        )
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(result_path)
+        # The results are saved, so the driver holds one group of queries at a time.
+        shared.destroy()
+    return vectors.sparkSession.read.schema("query_id BIGINT, rank INT, vec_id BIGINT, score BIGINT").parquet(result_path)
