@@ -4,8 +4,8 @@ A password or key that no pattern knows still differs from the code around
 it: it cannot be predicted.  Each candidate near a sensitive word is
 therefore measured by what it adds to the compressed size of its
 surroundings, with a compressor primed by the identifiers that are common in
-such places across the corpus.  Names and repeated values cost almost
-nothing; random strings cost nearly their full length and are reported.
+such places across the corpus.  Common names cost almost nothing; random
+strings cost nearly their full length, also when repeated, and are reported.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
 # Characters after a sensitive word that are searched, and surroundings a candidate is compressed with.
 REACH, SURROUNDINGS = 48, 160
+STRING_START, STRING_END = re.compile(r"[A-Za-z0-9+/_=-]*+"), re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]++\Z")
+# Parts of a candidate that are long enough to give it away where they are repeated.
+PART = re.compile(r"[A-Za-z0-9]{4,}+")
 DICTIONARY_WORDS = 4096
 # Compressed bytes per character from which a candidate counts as unpredictable.
 LEAST_NOVELTY = 0.7
@@ -50,6 +53,17 @@ def pattern_spans(text: str, sensitive: bool) -> list[Span]:
     return in_order(found, KINDS)
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """Text before and after a string, without strings that are cut off at the outer ends."""
+    first, last = max(0, start - SURROUNDINGS), end + SURROUNDINGS
+    before, after = text[first:start], text[end:last]
+    if first and STRING_START.match(text, first - 1).end() > first:
+        before = before[STRING_START.match(before).end() :]
+    if STRING_START.match(text[last : last + 1]).end():
+        after = STRING_END.sub("", after)
+    return before, after
+
+
 def candidates(text: str, base: list[Span]) -> list[dict]:
     """Long strings of letters and digits shortly after a sensitive word, with the text around them."""
     found: dict[int, dict] = {}
@@ -60,7 +74,7 @@ def candidates(text: str, base: list[Span]) -> list[dict]:
             a, b = CANDIDATE.match(text, m.start()).span()
             mixed = any(c.isdigit() for c in text[a:b]) and any(c.isalpha() for c in text[a:b])
             if mixed and a not in found and taken.find(1, a, b) < 0:
-                before, after = text[max(0, a - SURROUNDINGS) : a], text[b : b + SURROUNDINGS]
+                before, after = surroundings(text, a, b)
                 found[a] = {"start": a, "end": b, "value": text[a:b], "before": before, "after": after}
     return list(found.values())
 
@@ -89,8 +103,14 @@ def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def novelty(candidate: dict, compressor: zstandard.ZstdCompressor) -> float:
-    """Compressed bytes that a candidate adds to its surroundings, per character."""
-    before, value, after = (candidate[k].encode() for k in ("before", "value", "after"))
+    """Compressed bytes that a candidate adds to its surroundings, per character.
+
+    Copies of the candidate in its surroundings do not count, as a secret is no less secret when repeated.
+    """
+    value, before, after = (candidate[k] for k in ("value", "before", "after"))
+    for part in dict.fromkeys([value, *PART.findall(value)]):
+        before, after = before.replace(part, ""), after.replace(part, "")
+    before, value, after = before.encode(), value.encode(), after.encode()
     return (len(compressor.compress(before + value + after)) - len(compressor.compress(before + after))) / len(value)
 
 
