@@ -38,6 +38,12 @@ REACH, SURROUNDINGS = 48, 160
 STRING_START, STRING_END = re.compile(r"[A-Za-z0-9+/_=-]*+"), re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]++\Z")
 # Parts of a candidate that are long enough to give it away where they are repeated.
 PART = re.compile(r"[A-Za-z0-9]{4,}+")
+IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,}")
+# Plain words inside identifiers; random strings seldom hold letters of one case that can be pronounced.
+NAME = re.compile(r"[A-Z][a-z]{3,}|[a-z]{4,}|[A-Z]{4,}")
+UNPRONOUNCEABLE = re.compile(r"[^aeiouy]{4}|[aeiouy]{3}|^[^aeiouy]*$", re.IGNORECASE)
+# Bytes that a known name inside a candidate counts as: about a reference to a word of the dictionary.
+NAME_BYTES = 2
 DICTIONARY_WORDS = 4096
 # Compressed bytes per character from which a candidate counts as unpredictable.
 LEAST_NOVELTY = 0.7
@@ -102,16 +108,56 @@ def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def novelty(candidate: dict, compressor: zstandard.ZstdCompressor) -> float:
+def names(text: str) -> list[str]:
+    return [w for w in NAME.findall(text) if not UNPRONOUNCEABLE.search(w)]
+
+
+def words_around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(word, secret)`` for texts around candidates, and for candidates themselves if ``secret``.
+
+    Plain words inside identifiers are listed too; those of a candidate do not give it away.
+    """
+    for batch in batches:
+        words, secret = [], []
+        for text, own in zip(batch.column("text").to_pylist(), batch.column("secret").to_pylist(), strict=True):
+            plain = set(names(text))
+            found = set(IDENTIFIER.findall(text))
+            found = found - plain if own else found | plain
+            words += found
+            secret += [own] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(secret, pa.bool_())], names=["word", "secret"])
+
+
+def common_words(found: DataFrame) -> list[str]:
+    """The commonest words around candidates, most frequent first, without those that are part of any candidate.
+
+    Each distinct surrounding text counts once, so copies of a document add nothing.
+    """
+    each = found.select(F.explode("candidates").alias("c"))
+    around = each.select(F.concat_ws(" ", "c.before", "c.after").alias("text"), F.lit(False).alias("secret"))
+    own = each.select(F.col("c.value").alias("text"), F.lit(True).alias("secret"))
+    words = around.unionByName(own).distinct().mapInArrow(words_around, "word STRING, secret BOOLEAN")
+    counts = words.groupBy("word").agg(F.count("*").alias("n"), F.max("secret").alias("secret"))
+    top = counts.where("n > 1 AND NOT secret").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    return [r["word"] for r in top]
+
+
+def novelty(candidate: dict, compressor: zstandard.ZstdCompressor, common: frozenset[str] = frozenset()) -> float:
     """Compressed bytes that a candidate adds to its surroundings, per character.
 
     Copies of the candidate in its surroundings do not count, as a secret is no less secret when repeated.
+    Plain words inside it that are among the ``common`` ones are known.
     """
     value, before, after = (candidate[k] for k in ("value", "before", "after"))
+    size = len(value)
     for part in dict.fromkeys([value, *PART.findall(value)]):
         before, after = before.replace(part, ""), after.replace(part, "")
+    known = [w for w in names(value) if w in common]
+    for name in known:
+        value = value.replace(name, "", 1)
     before, value, after = before.encode(), value.encode(), after.encode()
-    return (len(compressor.compress(before + value + after)) - len(compressor.compress(before + after))) / len(value)
+    added = len(compressor.compress(before + value + after)) - len(compressor.compress(before + after))
+    return (added + NAME_BYTES * len(known)) / size
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -120,27 +166,19 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     Spans of kind ``novel`` are those found by compression; they overlap no pattern match.
     """
     found = saved(docs.select("doc_id", "text").mapInArrow(first_pass, f"doc_id BIGINT, spans {SPANS}, candidates {CANDIDATES}"), "secret-candidates")
-    around = found.select(F.explode("candidates").alias("c")).select(F.concat_ws(" ", "c.before", "c.after").alias("around"))
-    identifiers = (
-        around.select(F.explode(F.expr(r"regexp_extract_all(around, '[A-Za-z_][A-Za-z0-9_]{2,}', 0)")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .limit(DICTIONARY_WORDS)
-        .collect()
-    )
+    common = common_words(found)
     # The end of a dictionary is the cheapest to refer to, so the commonest come last.
-    primer = " ".join([*(r["word"] for r in reversed(identifiers)), *SENSITIVE]).encode()
+    primer = " ".join([*reversed(common), *SENSITIVE]).encode()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+        known = frozenset(common)
         for batch in batches:
             rows = []
             for spans, maybe in zip(batch.column("spans").to_pylist(), batch.column("candidates").to_pylist(), strict=True):
                 base: list[Span] = [(s["kind"], s["start"], s["end"], True) for s in spans]
-                added: list[Span] = [("novel", c["start"], c["end"], False) for c in maybe if novelty(c, compressor) >= LEAST_NOVELTY]
+                added: list[Span] = [("novel", c["start"], c["end"], False) for c in maybe if novelty(c, compressor, known) >= LEAST_NOVELTY]
                 rows.append(in_order(base + added, KINDS))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_arrow(rows)], names=["doc_id", "spans"])
 
