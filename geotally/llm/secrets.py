@@ -29,12 +29,16 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Words that make what follows them sensitive; every assignment pattern holds one of the first four.
+# Words that make what stands around them sensitive; every assignment pattern holds one of the first four.
 SENSITIVE = ("pass", "secret", "token", "key", "credential", "auth", "private", "bearer")
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
-# Characters after a sensitive word that are searched, and surroundings a candidate is compressed with.
-REACH, SURROUNDINGS = 48, 160
+# The next line, if it holds a single string.
+NEXT_LINE = re.compile(r"[^A-Za-z0-9+/_=\n-]*+\n[^A-Za-z0-9+/_=\n-]*+([A-Za-z0-9+/_=-]++)(?=[^A-Za-z0-9+/_=\n-]*+(?:\n|\Z))")
+# Strings this long may be wrapped, with a last line of any length.
+WRAPPED = 32
+# Characters on both sides that are searched around a sensitive word besides its line, and that a candidate is compressed with.
+SURROUNDINGS = 160
 STRING_START, STRING_END = re.compile(r"[A-Za-z0-9+/_=-]*+"), re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]++\Z")
 # Parts of a candidate that are long enough to give it away where they are repeated.
 PART = re.compile(r"[A-Za-z0-9]{4,}+")
@@ -70,24 +74,69 @@ def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     return before, after
 
 
-def candidates(text: str, base: list[Span]) -> list[dict]:
-    """Long strings of letters and digits shortly after a sensitive word, with the text around them."""
-    found: dict[int, dict] = {}
-    taken = covered(text, base)
+def sensitive_ranges(text: str) -> list[list[int]]:
+    """Start and end of the lines with sensitive words and of what is near these words, in order and apart."""
+    ranges: list[list[int]] = []
+    line_start, line_end = 0, -1
     for word in SENSITIVE_WORD.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + REACH)):
-            # The window may end inside the string.
-            a, b = CANDIDATE.match(text, m.start()).span()
-            mixed = any(c.isdigit() for c in text[a:b]) and any(c.isalpha() for c in text[a:b])
-            if mixed and a not in found and taken.find(1, a, b) < 0:
-                before, after = surroundings(text, a, b)
-                found[a] = {"start": a, "end": b, "value": text[a:b], "before": before, "after": after}
-    return list(found.values())
+        if word.start() > line_end:
+            line_start = text.rfind("\n", line_end + 1, word.start()) + 1 or line_end + 1
+            line_end = text.find("\n", word.end())
+            line_end = len(text) if line_end < 0 else line_end
+        start, end = min(line_start, word.start() - SURROUNDINGS), max(line_end, word.end() + SURROUNDINGS)
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], end)
+        else:
+            ranges.append([start, end])
+    return ranges
+
+
+def is_mixed(value: str) -> bool:
+    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+
+
+def continues(value: str, line: str) -> bool:
+    """Whether ``line`` can be the next line of a secret with the line ``value``: not made of plain words or marks."""
+    if 2 * sum(map(len, names(line))) >= len(line):
+        return False
+    return len(line) >= 12 and is_mixed(line) or WRAPPED <= len(value) >= len(line) and any(c.isalnum() for c in line)
 
 
-CANDIDATES = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, value: STRING, before: STRING, after: STRING>>"
+def candidates(text: str, base: list[Span]) -> list[dict]:
+    """Long strings of letters and digits near a sensitive word, and the lines that continue them, with the text around them."""
+    found: list[dict] = []
+    taken = covered(text, base)
+
+    def add(a: int, b: int, continued: bool) -> None:
+        before, after = surroundings(text, a, b)
+        found.append({"start": a, "end": b, "value": text[a:b], "before": before, "after": after, "continued": continued})
+
+    ranges = iter(sensitive_ranges(text))
+    near = next(ranges, None)
+    done = 0
+    for m in CANDIDATE.finditer(text):
+        a, b = m.span()
+        while near and near[1] <= a:
+            near = next(ranges, None)
+        if not near:
+            break
+        if a < done or b <= near[0] or not is_mixed(m[0]) or taken.find(1, a, b) >= 0:
+            continue
+        add(a, b, False)
+        while (line := NEXT_LINE.match(text, b)) and continues(text[a:b], line[1]) and taken.find(1, *line.span(1)) < 0:
+            a, b = line.span(1)
+            add(a, b, True)
+        done = b
+    return found
+
+
+CANDIDATES = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, value: STRING, before: STRING, after: STRING, continued: BOOLEAN>>"
 CANDIDATE_TYPE = pa.list_(
-    pa.struct([("start", pa.int64()), ("end", pa.int64())] + [(n, pa.string()) for n in ("value", "before", "after")])
+    pa.struct(
+        [("start", pa.int64()), ("end", pa.int64())]
+        + [(n, pa.string()) for n in ("value", "before", "after")]
+        + [("continued", pa.bool_())]
+    )
 )
 
 
@@ -160,6 +209,17 @@ def novelty(candidate: dict, compressor: zstandard.ZstdCompressor, common: froze
     return (added + NAME_BYTES * len(known)) / size
 
 
+def novel_spans(maybe: list[dict], compressor: zstandard.ZstdCompressor, common: frozenset[str] = frozenset()) -> list[Span]:
+    """The unpredictable ones of a text's candidates; lines that continue a reported one belong to it."""
+    found: list[Span] = []
+    reported = False
+    for c in maybe:
+        reported = c["continued"] and reported or novelty(c, compressor, common) >= LEAST_NOVELTY
+        if reported:
+            found.append(("novel", c["start"], c["end"], False))
+    return found
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``; null and empty texts have no spans.
 
@@ -178,8 +238,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             rows = []
             for spans, maybe in zip(batch.column("spans").to_pylist(), batch.column("candidates").to_pylist(), strict=True):
                 base: list[Span] = [(s["kind"], s["start"], s["end"], True) for s in spans]
-                added: list[Span] = [("novel", c["start"], c["end"], False) for c in maybe if novelty(c, compressor, known) >= LEAST_NOVELTY]
-                rows.append(in_order(base + added, KINDS))
+                rows.append(in_order(base + novel_spans(maybe, compressor, known), KINDS))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_arrow(rows)], names=["doc_id", "spans"])
 
     return found.mapInArrow(run, f"doc_id BIGINT, spans {SPANS}")
