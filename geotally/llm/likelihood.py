@@ -1,19 +1,26 @@
 """Text scores from a masked language model: how well each word is predicted from the words on both sides.
 
 The model is a small network over a window: the two words before and the two
-after a masked word are looked up, summed, passed through one hidden layer
-and turned into probabilities of the masked word.  The sum of the log
-probabilities over all words is the pseudo-likelihood of a text.
-
-Words are counted over the whole corpus; the most frequent are the model's
-vocabulary and all others share classes by length.  Every task trains on the
-windows of its own texts, and the weights are averaged after each round.
+after a masked word are looked up, summed into one hidden layer and turned
+into the probability of the masked word.  The sum of the log probabilities
+over all words is the pseudo-likelihood of a text.
+
+Words are counted over the whole corpus.  Each word from a least count on is
+a class of its own, and a larger corpus has more of them; the others share
+classes by their spelling.  The classes are the leaves of a binary tree with
+short ways to the common ones, and a probability is the product of the
+decisions on the way, so that it costs little with any number of classes.
+Every task trains on the windows of its own texts, and the weights are
+averaged after each round.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +29,10 @@ from pyspark.sql import functions as F
 
 from geotally.llm.texts import saved, slices, text_bytes
 
-FREQUENT_WORDS = 167
-LENGTH_CLASSES = 24
-CLASSES = FREQUENT_WORDS + LENGTH_CLASSES + 1
-EDGE = CLASSES - 1
+# A word has its own class from this share of the square root of all words on, and from LEAST_COUNT on.
+COUNT_SHARE, LEAST_COUNT = 0.01, 2
+# Classes of the other words, by a hash of their spelling.
+SPELLINGS = 4096
 SIDE = 2
 HIDDEN = 16
 TRAINING_ROUNDS = 2
@@ -33,23 +40,24 @@ TRAINING_ROUNDS = 2
 TRAINING_STRIDE = 32
 BATCH = 1024
 RATE = 0.05
-# Keeps the sum of HIDDEN weights and a prior within the range of single-precision exponentials.
-MOST_WEIGHT = 4.0
+# Columns in which the vector of a word is read at each place of the window, so that the places differ.
+COLUMNS = (np.arange(HIDDEN) + HIDDEN // (2 * SIDE) * np.arange(2 * SIDE)[:, None]) % HIDDEN
+# Rows of weights that are averaged together.
+BLOCK_ROWS = 4096
 # Windows scored at a time, and distinct words one task counts before passing them on.
 SCORED_WINDOWS = 2_048
 COUNTED_WORDS = 300_000
 
 
 class Vocabulary(dict):
-    """Class of each frequent word; other words get a class by their length."""
+    """Class of each frequent word; other words get a class by their spelling."""
 
     def __missing__(self, word: bytes) -> int:
-        return FREQUENT_WORDS + min(len(word), LENGTH_CLASSES) - 1
-
+        return len(self) + crc32(word) % SPELLINGS
 
-def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> Vocabulary:
-    """The ``size`` most frequent lower-cased words of all texts; ties by the word."""
 
+def frequent_words(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The frequent lower-cased words of all texts, most frequent first and ties by the word, and the count of every class."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flushed(seen: Counter) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -65,13 +73,21 @@ def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> Vocabulary:
                 seen = Counter()
         yield flushed(seen)
 
-    counts = docs.select("text").mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)})
+    words = docs.select("text").mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = saved(words, "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(LEAST_COUNT, COUNT_SHARE * total**0.5)
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()
+    rest = counts.where(F.col("n") < least).groupBy((F.crc32("word") % SPELLINGS).alias("at")).agg(F.sum("n").alias("n")).collect()
+    sizes = np.zeros(len(top) + SPELLINGS, dtype=np.int64)
+    sizes[: len(top)] = [r["n"] for r in top]
+    for r in rest:
+        sizes[len(top) + r["at"]] = r["n"]
+    return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}), sizes
 
 
 def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, classes)``: the word classes of each text as packed 16-bit numbers."""
+    """``(doc_id, classes)``: the word classes of each text as packed 32-bit numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(dict(vocabulary))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +96,7 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             rows = []
             for text in text_bytes(part):
                 words = (text or b"").lower().split()
-                rows.append(np.fromiter(map(classes.__getitem__, words), dtype=np.int16, count=len(words)).tobytes())
+                rows.append(np.fromiter(map(classes.__getitem__, words), dtype=np.int32, count=len(words)).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(rows, type=pa.binary())], names=["doc_id", "classes"]
             )
@@ -88,101 +104,166 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id BIGINT, classes BINARY")
 
 
-def start_weights(seed: int = 3) -> dict[str, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    return {
-        "look": rng.normal(0, 0.1, (2 * SIDE, CLASSES, HIDDEN)).astype(np.float32),
-        "bias": np.zeros(HIDDEN, dtype=np.float32),
-        "out": rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-        "prior": np.zeros(CLASSES, dtype=np.float32),
-    }
-
-
-def packed(weights: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([w.ravel() for w in weights.values()])
-
-
-def unpacked(values: np.ndarray) -> dict[str, np.ndarray]:
-    out, at = {}, 0
-    for name, w in start_weights().items():
-        out[name] = values[at : at + w.size].reshape(w.shape).astype(np.float32)
-        at += w.size
-    return out
+@dataclass
+class Model:
+    """A vector per class and per inner node of the tree, and the way from each class to the root.
 
+    The way of class ``c`` is ``steps[first[c]:first[c + 1]]``; a step is twice the row of a node, plus 1 for its second branch.
+    """
 
-def windows(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows: np.ndarray
+    first: np.ndarray
+    steps: np.ndarray
+
+    @property
+    def edge(self) -> int:
+        """The class that stands for the places before and after a text."""
+        return len(self.first) - 1
+
+
+def start_model(sizes: np.ndarray, seed: int = 3) -> Model:
+    """A Huffman tree over the class ``sizes``, whose nodes start with the shares of their branches."""
+    classes = len(sizes)
+    heap = [(int(n) + 1, i) for i, n in enumerate(sizes)]
+    heapq.heapify(heap)
+    parent = np.zeros(2 * classes - 1, dtype=np.int64)
+    branch = np.zeros(2 * classes - 1, dtype=np.int64)
+    rows = np.zeros((2 * classes, HIDDEN), dtype=np.float32)
+    rows[: classes + 1] = np.random.default_rng(seed).normal(0, 0.1, (classes + 1, HIDDEN))
+    for node in range(classes, 2 * classes - 1):
+        (m, a), (n, b) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[a] = parent[b] = node
+        branch[b] = 1
+        # The last hidden unit is always 1.  Row ``classes`` is that of the text edge.
+        rows[node + 1, -1] = np.log(n / m)
+        heapq.heappush(heap, (m + n, node))
+    leaf, at = np.arange(classes), np.arange(classes)
+    leaves, steps = [], []
+    while len(leaf):
+        leaves.append(leaf)
+        steps.append(2 * (parent[at] + 1) + branch[at])
+        above = parent[at] < 2 * classes - 2
+        leaf, at = leaf[above], parent[at][above]
+    owner = np.concatenate(leaves)
+    first = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=classes))))
+    return Model(rows, first, np.concatenate(steps)[np.argsort(owner, kind="stable")].astype(np.int32))
+
+
+def windows(rows: list[bytes], edge_class: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(words around, masked word, text number)`` of every word of the texts; text edges count as a word."""
-    sizes = np.array([len(r) // 2 for r in rows], dtype=np.int64)
-    edge = np.full(SIDE, EDGE, dtype=np.int16)
-    line = np.concatenate([x for r in rows for x in (edge, np.frombuffer(r, dtype=np.int16))] + [edge])
+    sizes = np.array([len(r) // 4 for r in rows], dtype=np.int64)
+    edge = np.full(SIDE, edge_class, dtype=np.int32)
+    line = np.concatenate([x for r in rows for x in (edge, np.frombuffer(r, dtype=np.int32))] + [edge])
     owner = np.repeat(np.arange(len(rows)), sizes)
     place = np.arange(len(owner)) + SIDE * (owner + 1)
     around = np.column_stack([line[place + d] for d in range(-SIDE, SIDE + 1) if d])
     return around, line[place], owner
 
 
-def hidden_layer(around: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    return np.tanh(w["bias"] + sum(w["look"][i][around[:, i]] for i in range(2 * SIDE)))
+def hidden_layer(around: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(hidden units, numbers of the weights read)`` of each window."""
+    cells = around[:, :, None].astype(np.int64) * HIDDEN + COLUMNS
+    hidden = np.tanh(rows.reshape(-1).take(cells).sum(axis=1))
+    hidden[:, -1] = 1
+    return hidden, cells
 
 
-def exponentials(hidden: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    """Unnormalised probabilities of all classes; finite, as the weights stay within ``MOST_WEIGHT``."""
-    logits = hidden @ w["out"]
-    logits += w["prior"]
-    return np.exp(logits, out=logits)
+def decisions(hidden: np.ndarray, masked: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(first step of each word, node, sign, score)`` for all steps on the ways of the masked words."""
+    begin = model.first[masked]
+    length = model.first[masked + 1] - begin
+    start = np.cumsum(length) - length
+    steps = model.steps[np.arange(length.sum()) + np.repeat(begin - start, length)]
+    node, sign = steps >> 1, (2 * (steps & 1) - 1).astype(np.float32)
+    score = np.einsum("ij,ij->i", np.repeat(hidden, length, axis=0), model.rows.take(node, axis=0))
+    return start, node, sign, np.clip(sign * score, -60, 60)
 
 
-def log_probability(around: np.ndarray, masked: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+def log_probability(around: np.ndarray, masked: np.ndarray, model: Model) -> np.ndarray:
     """Log probability of each masked word given the words around it."""
-    all_classes = exponentials(hidden_layer(around, w), w)
-    return np.log(all_classes[np.arange(len(masked)), masked] / all_classes.sum(axis=1))
-
-
-def train_on(around: np.ndarray, masked: np.ndarray, w: dict[str, np.ndarray], slope: dict[str, np.ndarray]) -> None:
-    """One AdaGrad step per batch, changing ``w`` in place."""
-    for at in range(0, len(masked), BATCH):
-        x, y = around[at : at + BATCH], masked[at : at + BATCH]
-        hidden = hidden_layer(x, w)
-        d = exponentials(hidden, w)
-        d /= d.sum(axis=1, keepdims=True)
-        d[np.arange(len(y)), y] -= 1
-        d /= len(y)
-        back = (d @ w["out"].T) * (1 - hidden**2)
-        look = np.zeros_like(w["look"])
-        for i in range(2 * SIDE):
-            np.add.at(look[i], x[:, i], back)
-        for name, g in (("look", look), ("bias", back.sum(axis=0)), ("out", hidden.T @ d), ("prior", d.sum(axis=0))):
-            slope[name] += g * g
-            w[name] -= RATE * g / (np.sqrt(slope[name]) + 1e-6)
-            np.clip(w[name], -MOST_WEIGHT, MOST_WEIGHT, out=w[name])
-
-
-def train(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Weights trained in all tasks at once on ``texts`` from :func:`encoded`, averaged by windows seen."""
-    weights = start_weights()
+    start, _, _, score = decisions(hidden_layer(around, model.rows)[0], masked, model)
+    return -np.add.reduceat(np.log1p(np.exp(-score)), start)
+
+
+class Training:
+    """AdaGrad steps on a copy of a model's weights; each step changes only the rows that its windows use."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = Model(model.rows.copy(), model.first, model.steps)
+        self.gradient, self.slope = np.zeros_like(model.rows), np.zeros_like(model.rows)
+        self.touched = np.zeros(len(model.rows), dtype=bool)
+        self.uses = np.zeros(len(model.rows), dtype=np.int32)
+
+    def learn(self, around: np.ndarray, masked: np.ndarray) -> None:
+        for at in range(0, len(masked), BATCH):
+            self.step(around[at : at + BATCH], masked[at : at + BATCH])
+
+    def step(self, around: np.ndarray, masked: np.ndarray) -> None:
+        rows, flat = self.model.rows, self.gradient.reshape(-1)
+        hidden, cells = hidden_layer(around, rows)
+        start, node, sign, score = decisions(hidden, masked, self.model)
+        d = (-sign / (1 + np.exp(score)))[:, None]
+        back = np.add.reduceat(d * rows.take(node, axis=0), start, axis=0) * (1 - hidden**2)
+        length = np.diff(np.append(start, len(node)))
+        np.add.at(flat, (node[:, None].astype(np.int64) * HIDDEN + np.arange(HIDDEN)).ravel(), (d * np.repeat(hidden, length, axis=0)).ravel())
+        np.add.at(flat, cells.ravel(), np.repeat(back[:, None], 2 * SIDE, axis=1).ravel())
+        self.touched[node] = self.touched[around] = True
+        used = np.flatnonzero(self.touched)
+        g = self.gradient.take(used, axis=0)
+        slope = self.slope.take(used, axis=0) + g * g
+        self.slope[used] = slope
+        rows[used] -= RATE * g / (np.sqrt(slope) + 1e-6)
+        self.uses[used] += 1
+        self.gradient[used] = 0
+        self.touched[used] = False
+
+
+CHANGES = "block INT, place BINARY, uses BINARY, change BINARY"
+
+
+def mean_change(table: pa.Table) -> pa.Table:
+    """The changes of one block of rows, averaged over the tasks by how often each used a row."""
+    total, uses = np.zeros((BLOCK_ROWS, HIDDEN)), np.zeros(BLOCK_ROWS)
+    for r in table.to_pylist():
+        place, n = np.frombuffer(r["place"], dtype=np.int16), np.frombuffer(r["uses"], dtype=np.int32)
+        total[place] += n[:, None] * np.frombuffer(r["change"], dtype=np.float16).reshape(-1, HIDDEN).astype(np.float64)
+        uses[place] += n
+    mean = (total / np.maximum(uses, 1)[:, None]).astype(np.float32)
+    return pa.table({"block": table.column("block")[:1], "change": pa.array([mean.tobytes()], pa.binary())})
+
+
+def train(texts: DataFrame, model: Model) -> Model:
+    """``model`` trained in all tasks at once on ``texts`` from :func:`encoded`."""
     for _ in range(TRAINING_ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast(packed(weights))
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            w = unpacked(shared.value)
-            slope = {k: np.zeros_like(v) for k, v in w.items()}
+            old = shared.value
+            training = Training(old)
             seen = 0
             for rows in class_slices(batches):
-                around, masked, _ = windows(rows["classes"])
+                around, masked, _ = windows(rows["classes"], old.edge)
                 some = slice(seen % TRAINING_STRIDE, None, TRAINING_STRIDE)
-                train_on(around[some], masked[some], w, slope)
+                training.learn(around[some], masked[some])
                 seen += len(masked)
-            values = packed(w).astype(np.float64) * seen
-            place = np.arange(len(values) if seen else 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(values[place]), pa.array(np.full(len(place), seen))], names=["place", "value", "seen"]
-            )
-
-        summed = texts.mapInArrow(run, "place BIGINT, value DOUBLE, seen BIGINT").groupBy("place")
-        mean = summed.agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
-        if len(mean):
-            weights = unpacked(mean["value"].to_numpy())
-    return weights
+            for at in range(0, len(old.rows), BLOCK_ROWS):
+                uses = training.uses[at : at + BLOCK_ROWS]
+                place = np.flatnonzero(uses)
+                if len(place):
+                    change = (training.model.rows[at + place] - old.rows[at + place]).astype(np.float16)
+                    parts = [place.astype(np.int16), uses[place], change]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([at // BLOCK_ROWS], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)],
+                        names=["block", "place", "uses", "change"],
+                    )
+
+        changes = texts.mapInArrow(run, CHANGES).groupBy("block").applyInArrow(mean_change, "block INT, change BINARY")
+        rows = model.rows.copy()
+        for r in changes.toLocalIterator():
+            part = rows[r["block"] * BLOCK_ROWS :][:BLOCK_ROWS]
+            part += np.frombuffer(r["change"], dtype=np.float32).reshape(-1, HIDDEN)[: len(part)]
+        model = Model(rows, model.first, model.steps)
+    return model
 
 
 def class_slices(batches: Iterable[pa.RecordBatch], most: int = 1 << 19) -> Iterator[dict[str, list]]:
@@ -208,12 +289,13 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     around it and ``score`` is its mean per word.  Null and blank texts have
     no words, sum 0 and a null score.
     """
-    texts = saved(encoded(docs, frequent_words(docs)), "encoded-texts")
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts))
+    vocabulary, sizes = frequent_words(docs)
+    texts = saved(encoded(docs, vocabulary), "encoded-texts")
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, start_model(sizes)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in class_slices(batches):
-            around, masked, owner = windows(rows["classes"])
+            around, masked, owner = windows(rows["classes"], shared.value.edge)
             own = np.empty(len(masked))
             for at in range(0, len(masked), SCORED_WINDOWS):
                 part = slice(at, at + SCORED_WINDOWS)
