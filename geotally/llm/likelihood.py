@@ -36,8 +36,6 @@ SPELLINGS = 4096
 SIDE = 2
 HIDDEN = 16
 TRAINING_ROUNDS = 2
-# Every text is trained on, at one window in so many.
-TRAINING_STRIDE = 32
 BATCH = 1024
 RATE = 0.05
 # Columns in which the vector of a word is read at each place of the window, so that the places differ.
@@ -233,19 +231,16 @@ def mean_change(table: pa.Table) -> pa.Table:
 
 
 def train(texts: DataFrame, model: Model) -> Model:
-    """``model`` trained in all tasks at once on ``texts`` from :func:`encoded`."""
+    """``model`` trained in all tasks at once on every window of ``texts`` from :func:`encoded`."""
     for _ in range(TRAINING_ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             old = shared.value
             training = Training(old)
-            seen = 0
             for rows in class_slices(batches):
                 around, masked, _ = windows(rows["classes"], old.edge)
-                some = slice(seen % TRAINING_STRIDE, None, TRAINING_STRIDE)
-                training.learn(around[some], masked[some])
-                seen += len(masked)
+                training.learn(around, masked)
             for at in range(0, len(old.rows), BLOCK_ROWS):
                 uses = training.uses[at : at + BLOCK_ROWS]
                 place = np.flatnonzero(uses)
