@@ -11,6 +11,8 @@ match a pattern keep their label.
 The weights are learned from the pattern matches themselves by maximum
 pseudo-likelihood.  Every mention is shown a second time without the traits
 that its pattern tests, so that the field learns from what else is typical.
+A number that repeats the digits of a match in another form has no known
+label and is left out of the learning.
 """
 
 from __future__ import annotations
@@ -122,6 +124,12 @@ def mentions(text: str, base: list[Span]) -> list[Mention]:
     return sorted(found, key=lambda x: (x.start, x.end))
 
 
+def unlabelled(items: list[Mention]) -> list[bool]:
+    """Which mentions match no pattern but have the digits of one that does; a name alone is no address."""
+    known = {m.key for m in items if m.label and LABELS[m.label] != "email"}
+    return [not m.label and m.key in known for m in items]
+
+
 def traits(text: str, m: Mention, bare: bool) -> list[int]:
     """Numbers of the traits a mention has; ``bare`` leaves out those that a pattern tests."""
     value, digits = text[m.start : m.end], only_digits(text[m.start : m.end])
@@ -174,11 +182,12 @@ def fit_field(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, steps: int = 20
             for text in part.column("text").to_pylist():
                 items = mentions(text, base) if (base := pattern_spans(text or "")) or text and EVIDENCE.search(text) else []
                 near = np.zeros((len(items), 2, len(LABELS)), dtype=int)
+                unknown = unlabelled(items)
                 for a, b, kind in links(items):
-                    near[a, kind, items[b].label] += 1
-                    near[b, kind, items[a].label] += 1
-                for m, around in zip(items, near, strict=True):
-                    for bare in (False, True):
+                    near[a, kind, items[b].label] += not unknown[b]
+                    near[b, kind, items[a].label] += not unknown[a]
+                for m, around, skipped in zip(items, near, unknown, strict=True):
+                    for bare in () if skipped else (False, True):
                         rows["label"].append(m.label)
                         rows["traits"].append(traits(text, m, bare))
                         rows["near"].append(around.ravel().tolist())
