@@ -22,6 +22,8 @@ PASSAGE_BYTES = 512
 HIDDEN, GATES = 24, 12
 # Labelled texts a model is fitted on, about; a random sample beyond that.
 SAMPLE_TEXTS = 6000
+# Bytes of text they have together, about; of longer texts fewer are drawn, each with all its passages.
+SAMPLE_BYTES = 128 << 20
 EPOCHS, BATCH, RATE, DECAY = 30, 64, 0.01, 1e-4
 
 # Kinds of characters, counted in neighbouring pairs.
@@ -161,19 +163,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
 
     Uses about ``sample_texts`` labelled texts at most, chosen by a hash of
     ``doc_id``; passages are encoded in the tasks and gathered as float16
-    features of at most 64 passages per training text, spread over the text.
+    features of all passages of each training text.
     Repeated labels count once; other labels and null labels are ignored.  Without labels of both kinds
     every text scores the mean label (0.5 if there is none).
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     total = known.count()
-    sample = drawn(known, min(1.0, sample_texts / max(total, 1)))
+    share = min(1.0, sample_texts / max(total, 1))
+
+    def texts_of(share: float) -> DataFrame:
+        # The drawn ids are bounded by the sample size, so they can be sent to every task.
+        return docs.select("doc_id", "text").join(F.broadcast(drawn(known, share)), "doc_id")
+
+    size = texts_of(share).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share *= min(1.0, SAMPLE_BYTES / max(size, 1))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             x, first = passages(text_bytes(part))
             bags = np.split(x, first[1:])
-            bags = [b[np.linspace(0, len(b) - 1, min(len(b), 64)).astype(int)] for b in bags]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
@@ -183,10 +191,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
                 names=["doc_id", "quality", "bag"],
             )
 
-    # The drawn ids are bounded by the sample size, so they can be sent to every task.
     rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
+        texts_of(share)
         .mapInArrow(encode, "doc_id BIGINT, quality INT, bag BINARY")
         .toPandas()
         .sort_values(["doc_id", "quality"])
