@@ -1,10 +1,13 @@
 """Connected components of an undirected graph, per partition key, with DataFrames.
 
-Labels start as each vertex's own name and repeatedly take the smallest
-label among a vertex, its neighbours and its label's label (pointer
-jumping, which roughly halves the distance labels still have to travel).
-At the fixed point every vertex carries the smallest vertex of its
-component, whatever the number of rounds.  Each round's labels are
+Labels start as each vertex's smallest neighbour or own name.  In every
+round a vertex takes the smallest of its own label, its label's label
+(pointer jumping), its neighbours' labels, and the labels that reached the
+vertices carrying its name.  The last rule moves a whole group at once when
+one edge joins it to a group with a smaller name, so the rounds grow with
+the logarithm of the longest chain: a chain of 100,000 vertices settles in
+20 to 30.  At the fixed point every vertex carries the smallest vertex of
+its component, however many rounds it takes.  Each round's labels are
 materialised in a shared folder (see :func:`geotally.session.cut_lineage`)
 so that the plan does not grow with the rounds and a lost executor only
 repeats one round.
@@ -19,16 +22,8 @@ from pyspark.sql import functions as F
 
 from geotally.session import cut_lineage
 
-MAX_ROUNDS = 200
 
-
-def connected_components(
-    edges: DataFrame,
-    keys: Sequence[str],
-    src: str,
-    dst: str,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str], src: str, dst: str) -> DataFrame:
     """``(keys..., vertex, component)`` for every vertex with at least one edge.
 
     ``component`` is the smallest vertex (in binary order) connected to it
@@ -41,29 +36,29 @@ def connected_components(
     labels = cut_lineage(
         both.groupBy(*keys, "a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "vertex")
     )
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among the neighbours of each vertex.
         from_neighbours = (
             both.join(labels.withColumnRenamed("vertex", "b"), [*keys, "b"])
             .groupBy(*keys, "a")
-            .agg(F.min("label").alias("n_label"))
+            .agg(F.min("label").alias("low"))
             .withColumnRenamed("a", "vertex")
         )
-        # The label of the current label (pointer jumping).
-        jumped = labels.alias("l").join(
-            labels.select(*keys, F.col("vertex").alias("label"), F.col("label").alias("j_label")),
-            [*keys, "label"],
+        # It is offered to the vertex and to the vertex whose name it carries.
+        met = labels.join(from_neighbours, [*keys, "vertex"])
+        offers = (
+            met.select(*keys, F.explode(F.array("vertex", "label")).alias("vertex"), "low")
+            .groupBy(*keys, "vertex")
+            .agg(F.min("low").alias("low"))
+        )
+        jumped = labels.join(
+            labels.select(*keys, F.col("vertex").alias("label"), F.col("label").alias("j_label")), [*keys, "label"]
         )
         step = cut_lineage(
-            jumped.join(from_neighbours, [*keys, "vertex"]).select(
-                *keys,
-                "vertex",
-                F.col("label").alias("old"),
-                F.least("label", "j_label", "n_label").alias("label"),
+            jumped.join(offers, [*keys, "vertex"]).select(
+                *keys, "vertex", F.col("label").alias("old"), F.least("label", "j_label", "low").alias("label")
             )
         )
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels = step.drop("old")
-        if changed == 0:
+        if step.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -104,6 +104,21 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{f"t{i:02d}": "t00" for i in range(40)}, "u0": "u0", "u1": "u0"}
 
 
+def test_components_settle_in_few_rounds_on_the_longest_chain(spark, monkeypatch):
+    from geotally.operators import graph
+
+    # Name 0 sits at the far end of 1 - 2 - ... - 999, the slowest order for spreading the smallest name.
+    names = [*range(1, 1000), 0]
+    edges = spark.createDataFrame([("X", *ends) for ends in zip(names, names[1:])], "country string, a int, b int")
+    cuts = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or cut(df))
+    got = graph.connected_components(edges, ["country"], "a", "b").collect()
+    assert {r["vertex"] for r in got} == set(names)
+    assert {r["component"] for r in got} == {0}
+    assert len(cuts) - 2 <= 20
+
+
 def test_country_model_beats_the_baseline(spark, sf001, scratch_dir):
     path = os.path.join(scratch_dir, "country-model")
     predictions = model.country_from_tags_model(spark, sf001, model_path=path)
