@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import decontamination, language, likelihood, mixing, pii, quality, secrets, simhash, tokens, topk
+from geotally.llm import (
+    decontamination,
+    language,
+    likelihood,
+    mixing,
+    pii,
+    quality,
+    secrets,
+    simhash,
+    tokens,
+    topk,
+    vector_duplicates,
+)
 from geotally.llm.texts import read, saved
 
 
@@ -121,3 +133,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document is, word by word, to a model of the whole corpus."""
     return likelihood.pseudo_likelihood(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors of every row of ``embeddings``, within its label."""
+    return vector_duplicates.near_duplicate_vectors(read(spark, tables_dir, "embeddings"), threshold=0.98)
