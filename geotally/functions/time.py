@@ -46,3 +46,15 @@ def taken_month(raw: Column) -> Column:
         & F.try_to_timestamp(date_part, F.lit("yyyy-MM-dd")).isNotNull()
     )
     return F.when(valid, F.substring(raw, 1, 7))
+
+
+def taken_second(raw: Column) -> Column:
+    """The date and time of a date-taken field to the second, read as UTC, or null when it is not usable.
+
+    The rules are those of :func:`taken_month`; the time must exist too.
+    """
+    day = F.substring(raw, 1, 10).try_cast("date")
+    usable = raw.rlike(_TAKEN_PATTERN) & (F.substring(raw, 1, 4) != "0000") & day.isNotNull()
+    hour, minute, second = (F.substring(raw, start, 2).try_cast("int") for start in (12, 15, 18))
+    seconds = F.unix_date(day).cast("long") * _SECONDS_PER_DAY + hour * 3600 + minute * 60 + second
+    return F.when(usable & (hour < 24) & (minute < 60) & (second < 60), F.timestamp_seconds(seconds))

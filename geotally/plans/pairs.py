@@ -82,3 +82,14 @@ def guarded_pairs(
     spark: SparkSession, tables_dir: str, on_malformed: str = "drop", keep: Sequence[str] = ()
 ) -> DataFrame:
     return tag_pairs(parsed_lines(spark, tables_dir), boxes(spark, tables_dir), "guarded", on_malformed, keep)
+
+
+def current_photos(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """``photo_id`` and parsed ``fields`` of the latest arrived line of every photo.
+
+    Lines without a photo id are left out; ties go to the greater ``line_id``.
+    An aggregate, so a photo id on very many lines never lies in one task.
+    """
+    parsed = parsed_lines(spark, tables_dir).where(F.col("photo_id").isNotNull() & (F.col("photo_id") != ""))
+    latest = F.max(F.struct("arrived_at", "line_id", *fields)).alias("latest")
+    return parsed.groupBy("photo_id").agg(latest).select("photo_id", *(F.col(f"latest.{f}").alias(f) for f in fields))

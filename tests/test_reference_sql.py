@@ -12,12 +12,22 @@ from geotally.plans import (
     batches_sql,
     corpus,
     corpus_sql,
+    corrections,
+    corrections_sql,
     jobs,
     jobs_sql,
     photos,
     photos_sql,
+    places,
+    places_sql,
     quality,
     quality_sql,
+    search,
+    search_sql,
+    tiles,
+    tiles_sql,
+    travel,
+    travel_sql,
     upsert,
 )
 from geotally.plans.cooccurrence import tag_pair_counts
@@ -79,6 +89,15 @@ CASES = [
     (jobs.country_tag_counts_sharded_export, photos_sql.COUNTRY_TAG_COUNTS_SQL),
     (photo_feed_ingest_job, jobs_sql.TYPED_PHOTOS_SQL),
     (upsert.count_batches_upsert, batches_sql.FIRST_DELIVERY_TOTALS_SQL),
+    (corrections.delivered_counts_audit_job, corrections_sql.COUNT_DIFFERENCES_SQL),
+    (corrections.tag_count_changes_job, corrections_sql.TAG_COUNT_CHANGES_SQL),
+    (travel.country_travel_flows_job, travel_sql.COUNTRY_MOVES_SQL),
+    (travel.owner_trips, travel_sql.OWNER_TRIPS_SQL),
+    (tiles.photo_map_tiles_job, tiles_sql.MAP_TILES_SQL),
+    (search.corpus_index_job, search_sql.CORPUS_INDEX_SQL),
+    (search.word_collocations_job, search_sql.COLLOCATIONS_SQL),
+    (places.photo_hotspots, places_sql.HOTSPOTS_SQL),
+    (places.nearest_photos, places_sql.NEAREST_PHOTOS_SQL),
 ]
 
 
