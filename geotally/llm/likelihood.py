@@ -5,46 +5,40 @@ after a masked word are looked up, summed into one hidden layer and turned
 into the probability of the masked word.  The sum of the log probabilities
 over all words is the pseudo-likelihood of a text.
 
-Words are counted over the whole corpus.  Each word from a least count on is
-a class of its own, and a larger corpus has more of them; the others share
-classes by their spelling.  The classes are the leaves of a binary tree with
-short ways to the common ones, and a probability is the product of the
-decisions on the way, so that it costs little with any number of classes.
-Every task trains on the windows of its own texts, and the weights are
-averaged after each round.
+Words are counted over the whole corpus.  The most frequent ones, as many as
+the square root of all words, are classes of their own; the others share
+classes by their spelling.  A probability is that of the word's group times that of the word
+within it.  Groups are equally frequent, so that both steps are short and run as dense products.
+Every task trains on the windows of its own texts, each window once, and the weights are averaged after each round.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import saved, slices, text_bytes
+from geotally.llm.texts import saved, slices
 
-# A word has its own class from this share of the square root of all words on, and from LEAST_COUNT on.
-COUNT_SHARE, LEAST_COUNT = 0.01, 2
+# At most so many words have classes of their own: the model is sent to every task and stays below 100 MB.
+MOST_WORDS = 1 << 18
 # Classes of the other words, by a hash of their spelling.
-SPELLINGS = 4096
+SPELLINGS = 2048
 SIDE = 2
 HIDDEN = 16
+# Round r trains on every window whose number leaves r when divided by the rounds.
 TRAINING_ROUNDS = 2
-BATCH = 1024
+BATCH = 8192
 RATE = 0.05
-# Columns in which the vector of a word is read at each place of the window, so that the places differ.
-COLUMNS = (np.arange(HIDDEN) + HIDDEN // (2 * SIDE) * np.arange(2 * SIDE)[:, None]) % HIDDEN
 # Rows of weights that are averaged together.
 BLOCK_ROWS = 4096
-# Windows scored at a time, and distinct words one task counts before passing them on.
-SCORED_WINDOWS = 2_048
-COUNTED_WORDS = 300_000
 
 
 class Vocabulary(dict):
@@ -54,29 +48,33 @@ class Vocabulary(dict):
         return len(self) + crc32(word) % SPELLINGS
 
 
+def lower_words(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts in a row, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(part.column("text")))
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    words = lists.flatten()
+    # White space at the ends of a text leaves empty words.
+    real = pc.not_equal(words, "")
+    owner = np.repeat(np.arange(len(lengths)), lengths)[real.to_numpy(zero_copy_only=False)]
+    return words.filter(real), np.bincount(owner, minlength=len(lengths))
+
+
 def frequent_words(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """The frequent lower-cased words of all texts, most frequent first and ties by the word, and the count of every class."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed(seen: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), type=pa.binary()), pa.array(list(seen.values()), type=pa.int64())], names=["word", "n"]
-            )
 
-        seen: Counter = Counter()
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            for text in text_bytes(part):
-                seen.update((text or b"").lower().split())
-            if len(seen) > COUNTED_WORDS:
-                yield flushed(seen)
-                seen = Counter()
-        yield flushed(seen)
+            found = pc.value_counts(lower_words(part)[0])
+            yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.binary()), found.field("counts")], names=["word", "n"])
 
     words = docs.select("text").mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
     counts = saved(words, "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    least = max(LEAST_COUNT, COUNT_SHARE * total**0.5)
-    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()
-    rest = counts.where(F.col("n") < least).groupBy((F.crc32("word") % SPELLINGS).alias("at")).agg(F.sum("n").alias("n")).collect()
+    top = counts.orderBy(F.desc("n"), "word").limit(min(MOST_WORDS, int(total**0.5))).collect()
+    # All words beyond the last one taken share classes by their spelling.
+    last = (-top[-1]["n"], bytes(top[-1]["word"])) if top else (0, b"")
+    below = (-F.col("n") > last[0]) | ((-F.col("n") == last[0]) & (F.col("word") > F.lit(last[1])))
+    rest = counts.where(below).groupBy((F.crc32("word") % SPELLINGS).alias("at")).agg(F.sum("n").alias("n")).collect()
     sizes = np.zeros(len(top) + SPELLINGS, dtype=np.int64)
     sizes[: len(top)] = [r["n"] for r in top]
     for r in rest:
@@ -91,10 +89,11 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = Vocabulary(shared.value)
         for part in slices(batches):
-            rows = []
-            for text in text_bytes(part):
-                words = (text or b"").lower().split()
-                rows.append(np.fromiter(map(classes.__getitem__, words), dtype=np.int32, count=len(words)).tobytes())
+            words, lengths = lower_words(part)
+            coded = words.dictionary_encode()
+            known = coded.dictionary.cast(pa.binary()).to_pylist()
+            numbers = np.fromiter(map(classes.__getitem__, known), dtype=np.int32, count=len(known))[coded.indices.to_numpy()]
+            rows = [own.tobytes() for own in np.split(numbers, np.cumsum(lengths)[:-1])]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(rows, type=pa.binary())], names=["doc_id", "classes"]
             )
@@ -104,47 +103,48 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 @dataclass
 class Model:
-    """A vector per class and per inner node of the tree, and the way from each class to the root.
+    """All weights as rows of ``HIDDEN`` numbers, and the first class of each group.
 
-    The way of class ``c`` is ``steps[first[c]:first[c + 1]]``; a step is twice the row of a node, plus 1 for its second branch.
+    The rows hold one vector per class for each place of the window, then one per group and one per class to predict.
     """
 
     rows: np.ndarray
     first: np.ndarray
-    steps: np.ndarray
 
     @property
     def edge(self) -> int:
         """The class that stands for the places before and after a text."""
-        return len(self.first) - 1
+        return int(self.first[-1])
+
+    @cached_property
+    def group_of(self) -> np.ndarray:
+        """The group of each class, in the smallest type that sorts fast."""
+        groups = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        return groups.astype(np.int16)
+
+    @property
+    def group_row(self) -> int:
+        return 2 * SIDE * (self.edge + 1)
+
+    @property
+    def class_row(self) -> int:
+        return self.group_row + len(self.first) - 1
 
 
 def start_model(sizes: np.ndarray, seed: int = 3) -> Model:
-    """A Huffman tree over the class ``sizes``, whose nodes start with the shares of their branches."""
-    classes = len(sizes)
-    heap = [(int(n) + 1, i) for i, n in enumerate(sizes)]
-    heapq.heapify(heap)
-    parent = np.zeros(2 * classes - 1, dtype=np.int64)
-    branch = np.zeros(2 * classes - 1, dtype=np.int64)
-    rows = np.zeros((2 * classes, HIDDEN), dtype=np.float32)
-    rows[: classes + 1] = np.random.default_rng(seed).normal(0, 0.1, (classes + 1, HIDDEN))
-    for node in range(classes, 2 * classes - 1):
-        (m, a), (n, b) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[a] = parent[b] = node
-        branch[b] = 1
-        # The last hidden unit is always 1.  Row ``classes`` is that of the text edge.
-        rows[node + 1, -1] = np.log(n / m)
-        heapq.heappush(heap, (m + n, node))
-    leaf, at = np.arange(classes), np.arange(classes)
-    leaves, steps = [], []
-    while len(leaf):
-        leaves.append(leaf)
-        steps.append(2 * (parent[at] + 1) + branch[at])
-        above = parent[at] < 2 * classes - 2
-        leaf, at = leaf[above], parent[at][above]
-    owner = np.concatenate(leaves)
-    first = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=classes))))
-    return Model(rows, first, np.concatenate(steps)[np.argsort(owner, kind="stable")].astype(np.int32))
+    """A model that predicts every class by its share of the words, from the count of each class."""
+    seen = sizes + 1.0
+    groups = int(np.ceil(len(sizes) ** 0.5))
+    edges = np.searchsorted(np.cumsum(seen), np.linspace(0, seen.sum(), groups + 1)[1:-1]) + 1
+    first = np.unique(np.concatenate(([0], np.minimum(edges, len(sizes) - 1), [len(sizes)])))
+    mass = np.add.reduceat(seen, first[:-1])
+    model = Model(np.zeros((0, HIDDEN), dtype=np.float32), first)
+    model.rows = np.zeros((model.class_row + len(sizes), HIDDEN), dtype=np.float32)
+    model.rows[: model.group_row] = np.random.default_rng(seed).normal(0, 0.1, (model.group_row, HIDDEN))
+    # The last hidden unit is always 1.
+    model.rows[model.group_row : model.class_row, -1] = np.log(mass / mass.sum())
+    model.rows[model.class_row :, -1] = np.log(seen / np.repeat(mass, np.diff(first)))
+    return model
 
 
 def windows(rows: list[bytes], edge_class: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,38 +158,65 @@ def windows(rows: list[bytes], edge_class: int) -> tuple[np.ndarray, np.ndarray,
     return around, line[place], owner
 
 
-def hidden_layer(around: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hidden units, numbers of the weights read)`` of each window."""
-    cells = around[:, :, None].astype(np.int64) * HIDDEN + COLUMNS
-    hidden = np.tanh(rows.reshape(-1).take(cells).sum(axis=1))
+def hidden_layer(around: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """``(hidden units, rows read)`` of each window."""
+    read = around + np.arange(2 * SIDE) * (model.edge + 1)
+    hidden = model.rows.take(read[:, 0], axis=0)
+    for place in range(1, 2 * SIDE):
+        hidden += model.rows.take(read[:, place], axis=0)
+    np.tanh(hidden, out=hidden)
     hidden[:, -1] = 1
-    return hidden, cells
-
-
-def decisions(hidden: np.ndarray, masked: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(first step of each word, node, sign, score)`` for all steps on the ways of the masked words."""
-    begin = model.first[masked]
-    length = model.first[masked + 1] - begin
-    start = np.cumsum(length) - length
-    steps = model.steps[np.arange(length.sum()) + np.repeat(begin - start, length)]
-    node, sign = steps >> 1, (2 * (steps & 1) - 1).astype(np.float32)
-    score = np.einsum("ij,ij->i", np.repeat(hidden, length, axis=0), model.rows.take(node, axis=0))
-    return start, node, sign, np.clip(sign * score, -60, 60)
-
-
-def log_probability(around: np.ndarray, masked: np.ndarray, model: Model) -> np.ndarray:
-    """Log probability of each masked word given the words around it."""
-    start, _, _, score = decisions(hidden_layer(around, model.rows)[0], masked, model)
-    return -np.add.reduceat(np.log1p(np.exp(-score)), start)
+    return hidden, read
+
+
+def choose(hidden: np.ndarray, chosen: np.ndarray, options: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(log probability of the chosen one, weight of each, total weight)`` of the ``options`` in each window."""
+    weight = hidden @ options.T
+    np.clip(weight, -60, 60, out=weight)
+    own = weight[np.arange(len(chosen)), chosen]
+    np.exp(weight, out=weight)
+    total = weight @ np.ones(weight.shape[1], dtype=weight.dtype)
+    return own - np.log(total), weight, total
+
+
+def log_probability(around: np.ndarray, masked: np.ndarray, model: Model, gradient: np.ndarray | None = None) -> np.ndarray:
+    """The log probability of each masked word; adds the slopes of all weights to ``gradient``."""
+    hidden, read = hidden_layer(around, model)
+    group = model.group_of[masked]
+    order = np.argsort(group, kind="stable")
+    ends = np.searchsorted(group[order], np.arange(len(model.first)))
+    back = np.zeros_like(hidden)
+
+    def one_choice(windows: np.ndarray | slice, chosen: np.ndarray, low: int, high: int) -> np.ndarray:
+        own = hidden[windows]
+        log, error, total = choose(own, chosen, model.rows[low:high])
+        if gradient is not None:
+            # The error of a weight is its share, less 1 for the chosen one; the division comes last, on fewer numbers.
+            error[np.arange(len(chosen)), chosen] -= total
+            gradient[low:high] += error.T @ (own / total[:, None])
+            back[windows] += (error @ model.rows[low:high]) / total[:, None]
+        return log
+
+    log = one_choice(slice(None), group, model.group_row, model.class_row)
+    for g in np.flatnonzero(np.diff(ends)):
+        some = order[ends[g] : ends[g + 1]]
+        low, high = model.first[g], model.first[g + 1]
+        if high - low > 1:
+            log[some] += one_choice(some, masked[some] - low, model.class_row + low, model.class_row + high)
+    if gradient is not None:
+        back *= 1 - hidden * hidden
+        cells = read.T[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        for place in cells:
+            np.add.at(gradient.reshape(-1), place.ravel(), back.ravel())
+    return log
 
 
 class Training:
-    """AdaGrad steps on a copy of a model's weights; each step changes only the rows that its windows use."""
+    """AdaGrad steps on a copy of a model's weights."""
 
     def __init__(self, model: Model) -> None:
-        self.model = Model(model.rows.copy(), model.first, model.steps)
+        self.model = Model(model.rows.copy(), model.first)
         self.gradient, self.slope = np.zeros_like(model.rows), np.zeros_like(model.rows)
-        self.touched = np.zeros(len(model.rows), dtype=bool)
         self.uses = np.zeros(len(model.rows), dtype=np.int32)
 
     def learn(self, around: np.ndarray, masked: np.ndarray) -> None:
@@ -197,23 +224,18 @@ class Training:
             self.step(around[at : at + BATCH], masked[at : at + BATCH])
 
     def step(self, around: np.ndarray, masked: np.ndarray) -> None:
-        rows, flat = self.model.rows, self.gradient.reshape(-1)
-        hidden, cells = hidden_layer(around, rows)
-        start, node, sign, score = decisions(hidden, masked, self.model)
-        d = (-sign / (1 + np.exp(score)))[:, None]
-        back = np.add.reduceat(d * rows.take(node, axis=0), start, axis=0) * (1 - hidden**2)
-        length = np.diff(np.append(start, len(node)))
-        np.add.at(flat, (node[:, None].astype(np.int64) * HIDDEN + np.arange(HIDDEN)).ravel(), (d * np.repeat(hidden, length, axis=0)).ravel())
-        np.add.at(flat, cells.ravel(), np.repeat(back[:, None], 2 * SIDE, axis=1).ravel())
-        self.touched[node] = self.touched[around] = True
-        used = np.flatnonzero(self.touched)
-        g = self.gradient.take(used, axis=0)
-        slope = self.slope.take(used, axis=0) + g * g
+        rows, gradient = self.model.rows, self.gradient
+        log_probability(around, masked, self.model, gradient)
+        used = np.flatnonzero(gradient[:, 0])
+        g = gradient.take(used, axis=0)
+        slope = self.slope.take(used, axis=0)
+        slope += g * g
         self.slope[used] = slope
-        rows[used] -= RATE * g / (np.sqrt(slope) + 1e-6)
+        g *= RATE
+        g /= np.sqrt(slope) + 1e-6
+        rows[used] -= g
         self.uses[used] += 1
-        self.gradient[used] = 0
-        self.touched[used] = False
+        gradient[used] = 0
 
 
 CHANGES = "block INT, place BINARY, uses BINARY, change BINARY"
@@ -231,16 +253,16 @@ def mean_change(table: pa.Table) -> pa.Table:
 
 
 def train(texts: DataFrame, model: Model) -> Model:
-    """``model`` trained in all tasks at once on every window of ``texts`` from :func:`encoded`."""
-    for _ in range(TRAINING_ROUNDS):
+    """``model`` trained in all tasks at once, once on every window of ``texts`` from :func:`encoded`."""
+    for turn in range(TRAINING_ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
-        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterable[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             old = shared.value
             training = Training(old)
             for rows in class_slices(batches):
                 around, masked, _ = windows(rows["classes"], old.edge)
-                training.learn(around, masked)
+                training.learn(around[turn::TRAINING_ROUNDS], masked[turn::TRAINING_ROUNDS])
             for at in range(0, len(old.rows), BLOCK_ROWS):
                 uses = training.uses[at : at + BLOCK_ROWS]
                 place = np.flatnonzero(uses)
@@ -257,7 +279,7 @@ def train(texts: DataFrame, model: Model) -> Model:
         for r in changes.toLocalIterator():
             part = rows[r["block"] * BLOCK_ROWS :][:BLOCK_ROWS]
             part += np.frombuffer(r["change"], dtype=np.float32).reshape(-1, HIDDEN)[: len(part)]
-        model = Model(rows, model.first, model.steps)
+        model = Model(rows, model.first)
     return model
 
 
@@ -292,8 +314,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
         for rows in class_slices(batches):
             around, masked, owner = windows(rows["classes"], shared.value.edge)
             own = np.empty(len(masked))
-            for at in range(0, len(masked), SCORED_WINDOWS):
-                part = slice(at, at + SCORED_WINDOWS)
+            for at in range(0, len(masked), BATCH):
+                part = slice(at, at + BATCH)
                 own[part] = log_probability(around[part], masked[part], shared.value)
             total = np.bincount(owner, weights=own, minlength=len(rows["doc_id"])).astype(np.float64)
             size = np.bincount(owner, minlength=len(rows["doc_id"]))
