@@ -10,6 +10,7 @@ tell which they are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ PASSAGE_BYTES = 512
 HIDDEN, GATES = 24, 12
 # Labelled texts a model is fitted on, about; a random sample beyond that.
 SAMPLE_TEXTS = 6000
-# Bytes of text they have together, about; of longer texts fewer are drawn, each with all its passages.
+# Bytes of text they have together, about; of longer texts fewer are taken, each with all its passages.
 SAMPLE_BYTES = 128 << 20
+# Texts of each label that are drawn at least, if there are so many.
+LEAST_TEXTS = 100
 EPOCHS, BATCH, RATE, DECAY = 30, 64, 0.01, 1e-4
 
 # Kinds of characters, counted in neighbouring pairs.
@@ -158,25 +161,45 @@ def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, seed: int = 5) -> dic
     return {k: p.astype(np.float32) for k, p in w.items()}
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[str, np.ndarray]:
+def within_bytes(texts: list[tuple[int, int, int]], most: int) -> list[tuple[int, int]]:
+    """``(doc_id, quality)`` of as many ``(doc_id, quality, bytes)`` as have ``most`` bytes together.
+
+    Each label keeps its share of the bytes, and one text at least.
+    """
+    total, kept = sum(size for _, _, size in texts), []
+    for label in (0, 1):
+        own = [(crc32(str(doc_id).encode()), doc_id, size) for doc_id, quality, size in texts if quality == label]
+        room = most * sum(size for _, _, size in own) / max(total, 1)
+        for i, (_, doc_id, size) in enumerate(sorted(own)):
+            room -= size
+            if i == 0 or room >= 0:
+                kept.append((doc_id, label))
+    return kept
+
+
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES
+) -> dict[str, np.ndarray]:
     """Weights learned from the rows of ``labels`` (``doc_id``, ``quality`` 0 or 1) whose text is in ``docs``.
 
-    Uses about ``sample_texts`` labelled texts at most, chosen by a hash of
-    ``doc_id``; passages are encoded in the tasks and gathered as float16
+    Uses about ``sample_texts`` labelled texts of ``sample_bytes`` bytes together at most, of both
+    labels and chosen by a hash of ``doc_id``; passages are encoded in the tasks and gathered as float16
     features of all passages of each training text.
     Repeated labels count once; other labels and null labels are ignored.  Without labels of both kinds
     every text scores the mean label (0.5 if there is none).
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    total = known.count()
-    share = min(1.0, sample_texts / max(total, 1))
-
-    def texts_of(share: float) -> DataFrame:
-        # The drawn ids are bounded by the sample size, so they can be sent to every task.
-        return docs.select("doc_id", "text").join(F.broadcast(drawn(known, share)), "doc_id")
-
-    size = texts_of(share).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share *= min(1.0, SAMPLE_BYTES / max(size, 1))
+    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    share = sample_texts / max(sum(counts.values()), 1)
+    # A rare label is drawn more often than its share, so that it can be learned.
+    shares = [min(1.0, max(share, LEAST_TEXTS / n)) if (n := counts.get(label)) else 0.0 for label in (0, 1)]
+    # The drawn ids are bounded by the sample size, so they can be sent to every task.
+    sample = drawn(known, F.when(F.col("quality") == 1, shares[1]).otherwise(shares[0]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    sizes = [tuple(r) for r in texts.select("doc_id", "quality", F.coalesce(F.octet_length("text"), F.lit(0))).collect()]
+    if sum(size for _, _, size in sizes) > sample_bytes:
+        kept = docs.sparkSession.createDataFrame(within_bytes(sizes, sample_bytes), sample.schema)
+        texts = docs.select("doc_id", "text").join(F.broadcast(kept.distinct()), "doc_id")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -192,8 +215,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
             )
 
     rows = (
-        texts_of(share)
-        .mapInArrow(encode, "doc_id BIGINT, quality INT, bag BINARY")
+        texts.mapInArrow(encode, "doc_id BIGINT, quality INT, bag BINARY")
         .toPandas()
         .sort_values(["doc_id", "quality"])
     )
