@@ -33,6 +33,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = ("pass", "secret", "token", "key", "credential", "auth", "private", "bearer")
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
+# A value given to a sensitive name; unlike other candidates it may be short or hold letters only.
+ASSIGNED = re.compile(
+    rf"(?:{'|'.join(SENSITIVE)})[A-Za-z0-9_-]*+[\"']?\x20*(?:[:=]|\bis\b)\x20*[\"']?([A-Za-z0-9+/_=-]{{6,}}+)", re.IGNORECASE
+)
 # The next line, if it holds a single string.
 NEXT_LINE = re.compile(r"[^A-Za-z0-9+/_=\n-]*+\n[^A-Za-z0-9+/_=\n-]*+([A-Za-z0-9+/_=-]++)(?=[^A-Za-z0-9+/_=\n-]*+(?:\n|\Z))")
 # Strings this long may be wrapped, with a last line of any length.
@@ -95,6 +99,17 @@ def is_mixed(value: str) -> bool:
     return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
 
+def is_plain(value: str) -> bool:
+    """Whether a string is made of pronounceable words, or has no letter."""
+    return 2 * sum(map(len, names(value))) >= len(value) or not any(c.isalpha() for c in value)
+
+
+def strings_to_measure(text: str) -> list[tuple[int, int]]:
+    """Start and end of long strings of letters and digits, and of the values of sensitive names unless they are plain words."""
+    long = {m.span() for m in CANDIDATE.finditer(text) if is_mixed(m[0])}
+    return sorted(long | {m.span(1) for m in ASSIGNED.finditer(text) if not is_plain(m[1])})
+
+
 def continues(value: str, line: str) -> bool:
     """Whether ``line`` can be the next line of a secret with the line ``value``: not made of plain words or marks."""
     if 2 * sum(map(len, names(line))) >= len(line):
@@ -114,13 +129,12 @@ def candidates(text: str, base: list[Span]) -> list[dict]:
     ranges = iter(sensitive_ranges(text))
     near = next(ranges, None)
     done = 0
-    for m in CANDIDATE.finditer(text):
-        a, b = m.span()
+    for a, b in strings_to_measure(text):
         while near and near[1] <= a:
             near = next(ranges, None)
         if not near:
             break
-        if a < done or b <= near[0] or not is_mixed(m[0]) or taken.find(1, a, b) >= 0:
+        if a < done or b <= near[0] or taken.find(1, a, b) >= 0:
             continue
         add(a, b, False)
         while (line := NEXT_LINE.match(text, b)) and continues(text[a:b], line[1]) and taken.find(1, *line.span(1)) < 0:
