@@ -212,20 +212,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, window)]
-    found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        "text",
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast(MATCHES).alias("matches"),
-    )
-    for shared in blocks:
-
-        def run(batches: Iterable[pa.RecordBatch], shared=shared, last=shared is blocks[-1]) -> Iterator[pa.RecordBatch]:
-            wanted = shared.value
-            for part in slices(batches):
-                m = search(text_bytes(part), wanted)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts = text_bytes(part)
+            matches: list[list[dict]] = [[] for _ in texts]
+            for shared in blocks:
+                wanted = shared.value
+                m = search(texts, wanted)
                 order = np.lexsort((m.item, -m.length, m.start, m.text))
-                matches = part.column("matches").to_pylist()
                 reached: dict[tuple[int, int], int] = {}
                 for text, start, length, item in zip(
                     *(x[order].tolist() for x in (m.text, m.start, m.length, m.item)), strict=True
@@ -234,19 +229,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                     if start + length > reached.get((text, item), 0):
                         reached[text, item] = start + length
                         matches[text].append({"start_word": start, "n_words": length, "item_id": wanted.ids[item]})
-                texts = part.column("text")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        # Only a further block of items needs the text again.
-                        pa.nulls(len(texts), texts.type) if last else texts,
-                        pa.array(m.sizes),
-                        pa.array(matches, MATCH_TYPE),
-                    ],
-                    names=["doc_id", "text", "n_words", "matches"],
-                )
-
-        found = found.mapInArrow(run, f"doc_id BIGINT, text STRING, n_words BIGINT, matches {MATCHES}")
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").cast(pa.int64()), pa.array(m.sizes), pa.array(matches, MATCH_TYPE)],
+                names=["doc_id", "n_words", "matches"],
+            )
+
+    found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id BIGINT, n_words BIGINT, matches {MATCHES}")
     items = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"]))))
     return found.select("doc_id", "n_words", items.alias("items"), "matches")
 
@@ -254,14 +242,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the texts that hold a benchmark passage; columns and other rows stay as they are."""
     context = docs.sparkSession.sparkContext
-    for block in benchmark_blocks(benchmark, window):
-        shared = context.broadcast(block)
+    blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, window)]
 
-        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for shared in blocks:
                 clean = np.ones(part.num_rows, dtype=bool)
                 clean[search(text_bytes(part), shared.value).text] = False
-                yield part.filter(pa.array(clean))
+                part = part.filter(pa.array(clean))
+            yield part
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    return docs.mapInArrow(run, docs.schema)
