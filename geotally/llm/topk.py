@@ -7,25 +7,25 @@ query stops at the first block whose bound is below its k-th best score, so
 no possible result is skipped.  Vectors are ordered by their strongest
 components first, which keeps the blocks alike and the bounds tight.
 
-Queries go to the tasks in groups of bounded size, one group after the other;
-every task keeps k rows per query, and only these are shuffled.
+Queries and vectors are dealt to groups of bounded size, and every group of
+queries meets every group of vectors in a task of its own.  Such a task returns k rows
+per query at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.session import fresh_path
+from geotally.llm.texts import saved
 
 BLOCK_VECTORS = 256
-# Vectors ordered and cut into blocks at a time, and queries sent to the tasks at a time.
+# Vectors and queries that meet in one task at most; small tables are spread over all cores.
 GROUP_VECTORS = 32_768
 GROUP_QUERIES = 8_192
+LEAST_GROUP = 2_048
 # Queries compared with a group of blocks at a time.
 QUERY_SLICE = 1_024
 SCALE = 256
@@ -122,50 +122,42 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     shorter vectors count as zero in the missing components, and scores
     beyond a 64-bit integer are given as its limit.
     """
-    context = vectors.sparkSession.sparkContext
-
-    def groups() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        held: list = []
-        for row in queries.select("vec_id", "embedding").distinct().toLocalIterator(prefetchPartitions=True):
-            held.append(row)
-            if len(held) == GROUP_QUERIES:
-                yield whole_components([r[0] for r in held], [r[1] for r in held])
-                held = []
-        yield whole_components([r[0] for r in held], [r[1] for r in held])
-
-    result_path = fresh_path(vectors.sparkSession, "top-products")
-    order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
-    for group in groups():
-        shared = context.broadcast(group)
-
-        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            query_ids, table = shared.value
-            best = [Best(len(query_ids[at : at + QUERY_SLICE]), k) for at in range(0, len(query_ids), QUERY_SLICE)]
-            for batch in batches:
-                for at in range(0, batch.num_rows, GROUP_VECTORS):
-                    part = batch.slice(at, GROUP_VECTORS)
-                    ids, matrix = whole_components(part.column("vec_id").to_pylist(), part.column("embedding").to_pylist())
-                    for i, b in enumerate(best):
-                        own = slice(i * QUERY_SLICE, (i + 1) * QUERY_SLICE)
-                        search_group(b, query_ids[own], table[own], ids, matrix)
-            limits = np.iinfo(np.int64)
-            rows = [
-                (i * QUERY_SLICE + q, int(query_ids[i * QUERY_SLICE + q]), int(name), min(max(int(score), limits.min), limits.max))
-                for i, b in enumerate(best)
-                for q in range(len(b.id))
-                for name, score in zip(b.id[q], b.score[q], strict=True)
+    asked = queries.select("vec_id", "embedding").distinct().withColumn("query_no", F.monotonically_increasing_id())
+    # The numbers are fixed once written.
+    asked = saved(asked, "search-queries")
+    n_queries, n_vectors = asked.count(), vectors.count()
+    query_groups = max(1, -(-n_queries // GROUP_QUERIES))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    vector_groups = max(1, -(-n_vectors // GROUP_VECTORS), min(cores, n_vectors // LEAST_GROUP))
+
+    def run(some: pa.Table, others: pa.Table) -> pa.Table:
+        # The number of a query stands for its id, which several queries can share.
+        numbers, table = whole_components(some["query_no"].to_pylist(), some["embedding"].to_pylist())
+        id_of = dict(zip(some["query_no"].to_pylist(), some["vec_id"].to_pylist(), strict=True))
+        query_ids = np.array([id_of[n] for n in numbers.tolist()], dtype=np.int64)
+        ids, matrix = whole_components(others["vec_id"].to_pylist(), others["embedding"].to_pylist())
+        limits, rows = np.iinfo(np.int64), []
+        for at in range(0, len(query_ids), QUERY_SLICE):
+            own = slice(at, at + QUERY_SLICE)
+            best = Best(len(query_ids[own]), k)
+            search_group(best, query_ids[own], table[own], ids, matrix)
+            rows += [
+                (int(numbers[at + q]), int(query_ids[at + q]), int(name), min(max(int(score), limits.min), limits.max))
+                for q in range(len(best.id))
+                for name, score in zip(best.id[q], best.score[q], strict=True)
                 if score != -np.inf
             ]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=pa.int64()) for c in columns], names=["query_no", "query_id", "vec_id", "score"]
-            )
-
-        found = vectors.select("vec_id", "embedding").mapInArrow(
-            run, "query_no BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
-        )
-        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(result_path)
-        # The results are saved, so the driver holds one group of queries at a time.
-        shared.destroy()
-    return vectors.sparkSession.read.schema("query_id BIGINT, rank INT, vec_id BIGINT, score BIGINT").parquet(result_path)
+        columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+        names = ["query_no", "query_id", "vec_id", "score"]
+        return pa.table({name: pa.array(c, type=pa.int64()) for name, c in zip(names, columns, strict=True)})
+
+    def dealt(rows: DataFrame, key: str, own: str, groups: int, other: str, others: int) -> DataFrame:
+        mine = rows.where("vec_id IS NOT NULL").withColumn(own, F.pmod(F.xxhash64(key), F.lit(groups)).cast("int"))
+        return mine.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("query_group", "vector_group")
+
+    left = dealt(asked, "query_no", "query_group", query_groups, "vector_group", vector_groups)
+    right = dealt(vectors.select("vec_id", "embedding"), "vec_id", "vector_group", vector_groups, "query_group", query_groups)
+    found = left.cogroup(right).applyInArrow(run, "query_no BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
+    order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
