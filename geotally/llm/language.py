@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.texts import drawn, slices, text_bytes
+from geotally.llm.texts import drawn, slices, text_bytes, with_column
 
 UNKNOWN = "und"
 GRAM_BITS = 14
@@ -192,19 +193,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts in which no language can be identified; the other rows stay as they are.
+    """``docs`` without the texts in which no language can be identified, and with the missing values of ``lang`` filled in.
 
-    A model without languages keeps every text that has a letter.
+    A null ``lang`` becomes the main language found in the text; other values and columns stay as they are.
+    Very long texts are read whole, repeated rows are treated alike, and an empty table stays empty.  A
+    model without languages keeps every text that has a letter and fills in nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(shared.value.languages, type=pa.string())
         for part in slices(batches):
             texts = text_bytes(part)
-            if shared.value.languages:
-                known = language_shares(texts, shared.value).any(axis=1)
-            else:
-                known = [t is not None and has_letter(t) for t in texts]
-            yield part.filter(pa.array(known, type=pa.bool_()))
+            if not len(names):
+                yield part.filter(pa.array([t is not None and has_letter(t) for t in texts], type=pa.bool_()))
+                continue
+            shares = language_shares(texts, shared.value)
+            if "lang" in part.schema.names:
+                lang = part.column("lang")
+                main = names.take(pa.array(shares.argmax(axis=1))).cast(lang.type)
+                part = with_column(part, "lang", pc.coalesce(lang, main))
+            yield part.filter(pa.array(shares.any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)
