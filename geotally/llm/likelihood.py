@@ -35,7 +35,7 @@ SIDE = 2
 HIDDEN = 16
 # Round r trains on every window whose number leaves r when divided by the rounds.
 TRAINING_ROUNDS = 2
-BATCH = 8192
+BATCH = 16_384
 RATE = 0.05
 # Rows of weights that are averaged together.
 BLOCK_ROWS = 4096
