@@ -11,7 +11,7 @@ geocoding the raw lines twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions import split_tags
@@ -20,20 +20,6 @@ from geotally.plans.pairs import boxes, geocoded_lines, parsed_lines
 from geotally.session import cut_lineage
 
 
-def _pairs_of(sorted_tags: Column) -> Column:
-    """All (a, b) with a before b in a sorted array of distinct tags."""
-    n = F.size(sorted_tags)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.slice(sorted_tags, i + 2, n),
-                lambda b: F.struct(F.get(sorted_tags, i).alias("tag_a"), b.alias("tag_b")),
-            ),
-        )
-    )
-
-
 def tag_pair_counts_table(geo: DataFrame, min_lines: int = 5) -> DataFrame:
     """``(country, tag_a, tag_b, lines)`` from geocoded lines with ``line_id``, ``country`` and ``tags``."""
     distinct_tags = F.array_distinct(F.filter(split_tags(F.col("tags")), lambda t: t != ""))
@@ -51,7 +37,10 @@ def tag_pair_counts_table(geo: DataFrame, min_lines: int = 5) -> DataFrame:
         .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
         .where(F.size("tags") >= 2)
     )
-    pairs = kept.select("country", F.inline(_pairs_of(F.col("tags"))))
+    # First one tag of the line, then the tags behind it: no task ever holds all pairs of a line.
+    firsts = kept.select("country", "tags", F.posexplode("tags").alias("pos", "tag_a"))
+    behind = F.slice("tags", F.col("pos") + 2, F.size("tags"))
+    pairs = firsts.select("country", "tag_a", F.explode(behind).alias("tag_b"))
     return (
         pairs.groupBy("country", "tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("lines"))

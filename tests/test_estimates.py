@@ -70,6 +70,13 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * len(values))
 
 
+def test_pairs_of_lines_with_very_many_tags(spark):
+    tags = ",".join(f"t{i:04}" for i in range(1200))
+    lines = spark.createDataFrame([(i, "X", tags) for i in range(5)], "line_id BIGINT, country STRING, tags STRING")
+    counts = cooccurrence.tag_pair_counts_table(lines, min_lines=5)
+    assert counts.where("tag_a < tag_b AND lines = 5").count() == counts.count() == 1200 * 1199 // 2
+
+
 def union_find_components(edges):
     parent = {}
 
