@@ -208,7 +208,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     letters, digits and non-ASCII characters, with A-Z in lower case.  Null
     texts have no words.  A benchmark item without words matches nothing; one
     without an id is matched but not listed in ``items``.  Every row of
-    ``docs`` gives one row.
+    ``docs`` gives one row; an empty table gives none, and an empty benchmark matches nothing.
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in benchmark_blocks(benchmark, window)]

@@ -167,6 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is the one with the largest share (ties: first by name) and
     ``score`` that share.  Null texts and texts without a letter are ``und``
     with score 0.  Only the text is read.
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

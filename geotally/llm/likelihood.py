@@ -305,6 +305,7 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     ``log_likelihood`` sums the log probability of each word given the words
     around it and ``score`` is its mean per word.  Null and blank texts have
     no words, sum 0 and a null score.
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
     """
     vocabulary, sizes = frequent_words(docs)
     texts = saved(encoded(docs, vocabulary), "encoded-texts")

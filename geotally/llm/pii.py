@@ -259,7 +259,10 @@ def find_spans(text: str | None, field: Field) -> list[Span]:
 
 
 def personal_data(docs: DataFrame, field: Field) -> DataFrame:
-    """``(doc_id, spans)`` for every row of ``docs``; null and empty texts have no spans."""
+    """``(doc_id, spans)`` for every row of ``docs``; null and empty texts have no spans.
+
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +276,8 @@ def personal_data(docs: DataFrame, field: Field) -> DataFrame:
 def mask_personal_data(docs: DataFrame, field: Field) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, such as ``[EMAIL]``; all rows and columns stay.
 
-    A column ``n_chars`` is brought in line with the changed texts.
+    A column ``n_chars`` is brought in line with the changed texts.  Null texts stay null, very long
+    ones are masked whole, repeated rows alike, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 

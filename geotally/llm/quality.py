@@ -236,6 +236,7 @@ def score_quality(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     ``score`` (0 to 1) is the estimated chance of label 1 and
     ``worst_passage`` the number of the passage with the most attention.
     Null and empty texts are scored as one empty passage.
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -238,6 +238,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``; null and empty texts have no spans.
 
     Spans of kind ``novel`` are those found by compression; they overlap no pattern match.
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
     """
     found = saved(docs.select("doc_id", "text").mapInArrow(first_pass, f"doc_id BIGINT, spans {SPANS}, candidates {CANDIDATES}"), "secret-candidates")
     common = common_words(found)

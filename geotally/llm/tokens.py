@@ -102,6 +102,7 @@ def token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """``(doc_id, n_words, n_tokens)`` for every row of ``docs``; null and blank texts have none.
 
     Words are separated by ASCII white space, which is no token itself.
+    Very long texts are read whole, repeated rows give a row each, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 

@@ -120,7 +120,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     A repeated query counts once; each different vector of one id is a query.
     Vectors that have no id, are null or hold null or non-finite values take no part,
     shorter vectors count as zero in the missing components, and scores
-    beyond a 64-bit integer are given as its limit.
+    beyond a 64-bit integer are given as its limit.  An empty table gives no rows.
     """
     asked = queries.select("vec_id", "embedding").distinct().withColumn("query_no", F.monotonically_increasing_id())
     # The numbers are fixed once written.
