@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,7 +44,7 @@ from geotally.operators import count_by, parse_photo_lines, top_k_per_group, tok
 from geotally.operators.ranking import by_count_then
 from geotally.plans.jobs import quarantined_short_lines, typed_photos
 from geotally.plans.pairs import tag_pairs
-from geotally.plans.upsert import append_sums
+from geotally.plans.upsert import append_sums, fold_settled
 from geotally.sources import latest_folder, latest_run, tables, write_run
 
 # Ship this module's state functions by value, so executors run them
@@ -361,15 +362,24 @@ def start_batch_upsert(
     table_path: str,
     available_now: bool = True,
     files_per_trigger: int | None = None,
+    fold_every: int = 50,
+    settle_hours: float = 48,
 ) -> StreamingQuery:
     """Merge delivered count batches into the totals table as they arrive, once per batch.
 
+    After every ``fold_every`` micro-batches, batches delivered ``settle_hours`` before the newest one are
+    folded into the totals per key; by then their deliveries must be complete.
+
     Each micro-batch appends the sums of its own rows, tagged with its id, so a
     micro-batch replayed after a restart adds nothing new.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         append_sums(batch, table_path, step=epoch_id)
+        if epoch_id % fold_every == fold_every - 1:
+            newest = batch.agg(F.max("delivered_at")).first()[0]
+            if newest is not None:
+                fold_settled(batch.sparkSession, table_path, newest - timedelta(hours=settle_hours))
 
     writer = (
         count_batch_stream(spark, source_path, files_per_trigger).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)

@@ -183,3 +183,35 @@ def test_outputs_are_never_overwritten(spark, sf001, scratch_dir):
     runs = sorted(p for p in os.listdir(out) if p.startswith("run-"))
     assert len(runs) == 2 and first_runs[0] in runs
     assert sorted(read_latest_run(spark, out).collect()) == sorted(again.collect())
+
+
+def test_a_fold_that_breaks_off_or_is_repeated_counts_nothing_twice(spark, sf001, scratch_dir, monkeypatch):
+    from geotally.sources import versioned
+
+    batches = tables.count_batches(spark, sf001)
+    table = f"{scratch_dir}/folded-totals"
+    cuts = batches.selectExpr("percentile_approx(delivered_at, array(0.4, 0.7)) AS c").first()["c"]
+    first, second = (batches.where(F.col("delivered_at") <= cut) for cut in cuts)
+    upsert.append_sums(first, table, step=0)
+    before = sorted(upsert.read_totals(spark, table).collect())
+
+    # The fold writes its rows but stops before its log row, which makes it current.
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned, "RUNS_SCHEMA", "broken")
+        with pytest.raises(Exception):
+            versioned.write_run(first.limit(5), f"{table}/folds")
+    assert sorted(upsert.read_totals(spark, table).collect()) == before
+
+    upsert.fold_settled(spark, table, cuts[0])
+    assert sorted(upsert.read_totals(spark, table).collect()) == before
+    # A replay of the step that was folded, then the rest, in which batches are delivered again.
+    upsert.append_sums(first, table, step=0)
+    assert sorted(upsert.read_totals(spark, table).collect()) == before
+    upsert.append_sums(second.join(first, ["batch_id", "delivered_at"], "left_anti"), table, step=1)
+    upsert.fold_settled(spark, table)
+    upsert.apply_batches(spark, batches, table)
+    expected = f"{scratch_dir}/plain-totals"
+    upsert.append_sums(batches, expected)
+    assert sorted(upsert.read_totals(spark, table).collect()) == sorted(upsert.read_totals(spark, expected).collect())
+    totals = spark.read.parquet(versioned.latest_folder(spark, f"{table}/folds")).where("kind = 'total'")
+    assert totals.count() == totals.select("country", "tag").distinct().count() > 0
