@@ -16,9 +16,10 @@ restarts where it left off and counts each line exactly once:
   so the new top K lies within the previous top K and the keys the
   micro-batch changed; each micro-batch ranks just those and writes a new
   version of a small table (a replayed micro-batch finds its version done);
-* row streams (typed photos, quarantine, deduplicated photos, closed
-  windows) append to Parquet file sinks, whose commit log makes them
-  exactly-once;
+* row streams (typed photos, quarantine, closed windows) append to Parquet
+  file sinks, whose commit log makes them exactly-once;
+* deduplicated photos go to one folder per micro-batch, which a replayed
+  micro-batch only completes;
 * delivered count batches add their sums to the totals table of
   :mod:`geotally.plans.upsert`, tagged with the micro-batch id.
 
@@ -27,16 +28,11 @@ Each ``start_*`` function returns the started :class:`StreamingQuery`.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geotally.functions import parse_decimal_integer
 from geotally.functions.time import epoch_timestamp
@@ -46,10 +42,7 @@ from geotally.plans.jobs import quarantined_short_lines, typed_photos
 from geotally.plans.pairs import tag_pairs
 from geotally.plans.upsert import append_sums, fold_settled
 from geotally.sources import latest_folder, latest_run, tables, write_run
-
-# Ship this module's state functions by value, so executors run them
-# without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from geotally.sources.versioned import read_parquet_or_none
 
 
 def _stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
@@ -306,25 +299,6 @@ def start_photo_ingest(
 
 
 DEDUP_OUTPUT = "photo_id string, line_id bigint, arrived_at timestamp, value string"
-DEDUP_STATE = "seen boolean"
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest line of a photo id the first time the id is seen; remember the id."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    # Fold the group's chunks one at a time, keeping only the earliest row,
-    # so a photo id repeated on many lines never sits in memory at once.
-    first = None
-    for chunk in batches:
-        candidates = chunk if first is None else pd.concat([first, chunk], ignore_index=True)
-        first = candidates.sort_values(["arrived_at", "line_id"], kind="stable").head(1)
-    if first is None:
-        return
-    state.update((True,))
-    yield first[["photo_id", "line_id", "arrived_at", "value"]]
 
 
 def start_dedup_photos(
@@ -337,21 +311,28 @@ def start_dedup_photos(
 ) -> StreamingQuery:
     """Pass on each photo id's first line and drop later repeats, however late they come.
 
-    The set of seen ids is kept in checkpointed state (no lateness bound, so
-    it grows with the number of distinct photos).
+    The checkpointed state holds the number of lines of each photo id seen so far (no
+    lateness bound, so it grows with the number of distinct photos).  An id is new when all of its lines
+    are in the current micro-batch.  Each micro-batch writes its first lines to a folder ``step=<id>`` of the table; when it is
+    replayed, it adds only the lines that are not there yet.
     """
     lines = parse_photo_lines(photo_line_stream(spark, source_path, files_per_trigger)).where(
         F.col("photo_id").isNotNull() & (F.col("photo_id") != "")
     )
-    firsts = lines.select("photo_id", "line_id", "arrived_at", "value").groupBy("photo_id").applyInPandasWithState(
-        _first_arrival, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", result_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    line = F.struct("arrived_at", "line_id", "value")
+    totals = lines.groupBy("photo_id").agg(F.count(F.lit(1)).alias("total"))
+    both = lines.select("photo_id", line.alias("line")).unionByName(totals, allowMissingColumns=True)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        path = f"{result_path}/step={epoch_id}"
+        ids = batch.groupBy("photo_id").agg(F.min("line").alias("first"), F.count("line").alias("here"), F.max("total").alias("total"))
+        firsts = ids.where("here = total").select("photo_id", "first.line_id", "first.arrived_at", "first.value")
+        written = read_parquet_or_none(batch.sparkSession, path, DEDUP_OUTPUT)
+        if written is not None:
+            firsts = firsts.join(written.select("photo_id"), "photo_id", "left_anti")
+        firsts.write.mode("append").parquet(path)
+
+    writer = both.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     return _start(writer, available_now, "1 minute")
 
 

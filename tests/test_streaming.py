@@ -80,6 +80,20 @@ def test_dedup_keeps_first_arrival(spark, sf001, scratch_dir):
     assert sorted(got.select("photo_id", "line_id").collect()) == sorted(firsts.collect())
 
 
+def test_dedup_keeps_its_state_without_python_and_completes_a_stopped_write(spark, sf001, scratch_dir):
+    source, whole, halted = fresh(scratch_dir, "src"), fresh(scratch_dir, "out"), fresh(scratch_dir, "out")
+    tables.photo_lines(spark, sf001).write.parquet(source)
+    query = streams.start_dedup_photos(spark, source, fresh(scratch_dir, "cp"), whole)
+    query.awaitTermination()
+    states = [s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert set(states) == {"stateStoreSave"}
+    expected = spark.read.parquet(whole)
+    # Made up for the test: what a stop in the middle of the write leaves.
+    expected.where("line_id % 2 = 0").drop("step").write.parquet(f"{halted}/step=0")
+    streams.start_dedup_photos(spark, source, fresh(scratch_dir, "cp"), halted).awaitTermination()
+    assert sorted(spark.read.parquet(halted).collect()) == sorted(expected.collect())
+
+
 def test_batch_upsert_stream_equals_batch_upsert(spark, sf001, scratch_dir):
     source, cp, table = fresh(scratch_dir, "src"), fresh(scratch_dir, "cp"), fresh(scratch_dir, "tbl")
     for _ in feed(tables.count_batches(spark, sf001), "delivered_at", source, parts=6):
